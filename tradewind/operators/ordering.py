@@ -63,19 +63,24 @@ def _bucket_of(key: Column, splits: list[float]) -> Column:
 
 def assign_ids(df: DataFrame, key: str | Column, then_by: Sequence[Column | str] = (),
                id_col: str = "id", start: int = 1, descending: bool = False,
-               buckets: int | None = None, relative_error: float = 0.001) -> DataFrame:
+               buckets: int | None = None, relative_error: float = 0.001,
+               range_key: Column | None = None) -> DataFrame:
     """Number all rows ``start, start+1, ...`` with no gaps in a stated order.
 
     The order is ``key`` (numeric; NULL last), ascending unless ``descending``,
     then ``then_by``.  Give a total order: ties left after ``then_by`` are
     numbered arbitrarily.  ``buckets`` defaults to the shuffle partition count.
+    ``range_key`` replaces the numeric key used to split the work into ranges;
+    it must never decrease along the order (for example ``a * 1e12 + b`` for
+    the order ``a, b``), and then ``key`` may be of any type.
     """
     spark = df.sparkSession
     key_col = F.col(key) if isinstance(key, str) else key
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = min(buckets, MAX_BUCKETS)
-    range_key = -key_col.cast("double") if descending else key_col.cast("double")
+    if range_key is None:
+        range_key = -key_col.cast("double") if descending else key_col.cast("double")
     splits = _range_splits(df, range_key, max(1, buckets), relative_error)
 
     primary = key_col.desc_nulls_last() if descending else key_col.asc_nulls_last()

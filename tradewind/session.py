@@ -7,6 +7,7 @@ read it from the session instead of inventing a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,15 +36,18 @@ def build_session(app_name: str = "tradewind", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder from ``spark.checkpoint.dir``.
 
-    Raises when the session has none: writing job state to a machine-local
-    folder would not survive the loss of an executor.
+    On a cluster the setting is required: job state in a machine-local folder
+    would not survive the loss of an executor.  A local-mode session without
+    the setting (one machine, nothing to lose) gets a fresh temporary folder.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at storage shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tradewind-"))
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
