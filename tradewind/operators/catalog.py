@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from tradewind.operators.ordering import keep_last
 
 
-def translate_categories(products: DataFrame, translations: DataFrame | None = None) -> DataFrame:
-    """Each product with its English category, else its raw category name.
+def with_category(products: DataFrame, translations: DataFrame | None = None) -> DataFrame:
+    """All product columns plus ``category``: the English name, else the raw name.
 
-    Names match exactly; of repeated translation rows the greatest line_no
-    wins.  Output: product_id, product_category_name, category.
+    Names match exactly; of repeated translation rows the greatest line_no wins.
     """
-    base = products.select("product_id", "product_category_name")
     if translations is None:
-        return base.withColumn("category", F.col("product_category_name"))
+        return products.withColumn("category", F.col("product_category_name"))
     latest = (keep_last(translations, ["product_category_name"], "line_no")
-              .select("product_category_name", "product_category_name_english"))
-    return (base.join(latest, "product_category_name", "left")
-            .select("product_id", "product_category_name",
-                    F.coalesce("product_category_name_english", "product_category_name")
-                    .alias("category")))
+              .select("product_category_name", F.col("product_category_name_english").alias("_english")))
+    return (products.join(latest, "product_category_name", "left")
+            .withColumn("category", F.coalesce("_english", "product_category_name"))
+            .drop("_english"))
+
+
+def translate_categories(products: DataFrame, translations: DataFrame | None = None) -> DataFrame:
+    """Each product with its category: product_id, product_category_name, category."""
+    return with_category(products, translations).select("product_id", "product_category_name", "category")
