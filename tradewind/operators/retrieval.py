@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradewind.functions import float_text, prefix, stable_id, strip_space, tokens
 from tradewind.operators.ordering import keep_first
@@ -264,5 +266,22 @@ def build_prompts(questions: DataFrame, contexts: DataFrame, enrichment: DataFra
               .withColumn("_row", F.lit(1)).join(block, "_row"))
     user = F.concat(F.lit("## Search Results (Knowledge Base)\n\n"), F.col("context"), F.lit("\n\n"),
                     F.col("block"), F.lit("## User Question\n\n"), F.col("question"))
-    return joined.select(id_col, F.lit(system_prompt).alias("system_message"), user.alias("user_message"),
-                         "hit_ids")
+    return joined.select(id_col, "question", F.lit(system_prompt).alias("system_message"),
+                         user.alias("user_message"), "hit_ids")
+
+
+def answer_questions(prompts: DataFrame, model_fn, answer_col: str = "answer") -> DataFrame:
+    """Batch inference with a caller-supplied model over Arrow batches.
+
+    ``model_fn`` takes a pandas DataFrame of prompt rows (all input columns)
+    and returns one answer per row; a missing answer becomes ''.  Task
+    retries call the model again, so write the result once before using it.
+    """
+    schema = T.StructType([*prompts.schema.fields, T.StructField(answer_col, T.StringType())])
+
+    def run(batches):
+        for pdf in batches:
+            answers = pd.Series(list(model_fn(pdf)), index=pdf.index, dtype=object)
+            yield pdf.assign(**{answer_col: answers.where(answers.notna(), "")})
+
+    return prompts.mapInPandas(run, schema)

@@ -163,7 +163,7 @@ SYSTEM_PROMPT_TEXT = ("You are a commerce analytics advisor. Answer from the sea
 
 GROUNDED_PROMPTS_SQL = f"""WITH {DOCS_CTE}, {INDEX_CTE}, {QUESTIONS_CTE}, {search_cte()}, {CONTEXTS_CTE},
 {RESULTS_BLOCK_CTE}
-SELECT q.request_id, '{SYSTEM_PROMPT_TEXT}' AS system_message,
+SELECT q.request_id, q.question, '{SYSTEM_PROMPT_TEXT}' AS system_message,
   '## Search Results (Knowledge Base)' || {NL} || {NL} || x.context || {NL} || {NL} || b.block
     || '## User Question' || {NL} || {NL} || q.question AS user_message,
   x.hit_ids

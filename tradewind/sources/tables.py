@@ -7,11 +7,24 @@ the data, local or on shared storage.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_optional(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """A dataset that may not exist yet (an empty sync target or acknowledgement table)."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.format(fmt).load(path)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -19,12 +32,10 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str,
                optional: bool = False) -> DataFrame | None:
     """Scan one table of a folder; ``optional`` returns None when it is absent."""
-    try:
-        return spark.read.parquet(table_path(folder, name))
-    except AnalysisException:
-        if optional:
-            return None
-        raise
+    path = table_path(folder, name)
+    if optional and not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path)
 
 
 def read_catalog_table(spark: SparkSession, name: str, optional: bool = False) -> DataFrame | None:
