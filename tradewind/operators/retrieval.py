@@ -145,16 +145,13 @@ def question_terms(questions: DataFrame, id_col: str = "request_id") -> DataFram
     return questions.select(id_col, F.explode(F.array_distinct(tokens(F.col("question")))).alias("term"))
 
 
-def search(postings: DataFrame, stats: DataFrame, questions: DataFrame, top: int = 10,
-           allowed: DataFrame | None = None, id_col: str = "request_id") -> DataFrame:
-    """Top ``top`` documents per question by BM25 relevance over title and content.
+def term_weights(postings: DataFrame, stats: DataFrame, terms: DataFrame,
+                 allowed: DataFrame | None = None) -> DataFrame:
+    """BM25 weight of each wanted term in each document, summed over the fields.
 
-    Only postings of question terms are read; document frequencies come from
-    those postings, and ``N``/``avg_len`` from ``stats``.  ``allowed`` (ids)
-    restricts which documents may be hits without changing the statistics.
-    Relevance is rounded to 6 decimals; ties go to the smaller id.
+    ``terms`` holds the wanted terms; document frequencies are taken over
+    the whole corpus, then ``allowed`` (ids) restricts the documents.
     """
-    terms = question_terms(questions, id_col)
     wanted = postings.join(terms.select("term").distinct(), "term", "left_semi")
     df = wanted.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     scored = (wanted.join(df, ["field", "term"]).join(stats, "field")
@@ -166,13 +163,57 @@ def search(postings: DataFrame, stats: DataFrame, questions: DataFrame, top: int
     tf = F.col("tf").cast("double")
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("field_len") / F.col("avg_len"))
     weight = idf * tf * F.lit(K1 + 1) / (tf + norm)
-    contributions = scored.select("term", "id", weight.alias("w"))
-    relevance = (terms.join(contributions, "term")
-                 .groupBy(id_col, "id").agg(F.sum("w").alias("_raw"))
-                 .filter(F.col("_raw") > 0)
-                 .withColumn("relevance", F.round("_raw", 6)))
-    w = Window.partitionBy(id_col).orderBy(F.col("relevance").desc(), F.col("id").asc())
-    return (relevance.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    return scored.groupBy("id", "term").agg(F.sum(weight).alias("w"))
+
+
+def _top_by(df: DataFrame, keys: list[str], top: int) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(F.col("relevance").desc(), F.col("id").asc())
+    return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+
+
+def search(postings: DataFrame, stats: DataFrame, questions: DataFrame, top: int = 10,
+           allowed: DataFrame | None = None, id_col: str = "request_id") -> DataFrame:
+    """Top ``top`` documents per question by BM25 relevance over title and content.
+
+    Relevance sums, over the distinct question terms, each term's weight in
+    the document; it is rounded to 6 decimals and ties go to the smaller id.
+    ``allowed`` (ids) restricts which documents may be hits without changing
+    the statistics.
+
+    Exact pruning: documents are grouped by their *signature*, the set of
+    question-vocabulary terms they contain.  A question sharing the terms U
+    with a signature scores every document of that class by the sum of its
+    weights over U, so only the class's best ``top`` documents for U can
+    reach the question's top list.  Those candidates are ranked once per
+    (signature, U) and only they meet the questions, instead of every
+    (question, document) pair that shares a term.
+    """
+    terms = question_terms(questions, id_col)
+    weights = term_weights(postings, stats, terms, allowed)
+
+    docs = (weights.groupBy("id")
+            .agg(F.array_sort(F.collect_list(F.struct("term", "w"))).alias("vec"))
+            .withColumn("sig", F.array_join(F.transform("vec", lambda v: v["term"]), " ")))
+    sig_terms = docs.select("sig").distinct().select(
+        "sig", F.explode(F.split("sig", " ")).alias("term"))
+    # the terms a question shares with each signature it touches
+    shared = (terms.join(sig_terms, "term")
+              .groupBy(id_col, "sig").agg(F.array_join(F.array_sort(F.collect_list("term")), " ")
+                                          .alias("shared")))
+    combos = shared.select("sig", "shared").distinct()
+
+    def score(vec: Column, keep: Column) -> Column:
+        picked = F.filter(vec, lambda v: F.array_contains(keep, v["term"]))
+        return F.aggregate(picked, F.lit(0.0), lambda acc, v: acc + v["w"])
+
+    candidates = (docs.join(combos, "sig")
+                  .select("sig", "shared", "id",
+                          score(F.col("vec"), F.split("shared", " ")).alias("_raw"))
+                  .filter(F.col("_raw") > 0)
+                  .withColumn("relevance", F.round("_raw", 6)))
+    best = _top_by(candidates, ["sig", "shared"], top).drop("rank", "_raw")
+    hits = shared.join(best, ["sig", "shared"]).select(id_col, "id", "relevance")
+    return (_top_by(hits, [id_col], top)
             .select(id_col, F.col("rank").cast("int").alias("rank"), "id", "relevance"))
 
 
