@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import loading
 from tradewind.session import new_run_dir
+from tradewind import schemas
+from tradewind.sources.files import write_csv
 from tradewind.sources.tables import overwrite_table, read_table
 
 RAW_ORDERS, RAW_ITEMS, RAW_PAYMENTS = "shop_orders", "order_lines", "order_payments"
@@ -114,3 +116,19 @@ def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                    F.coalesce("payment_count", F.lit(0)).cast("long").alias("payment_count"),
                    F.coalesce("paid_value", none).cast("decimal(20,2)").alias("paid_value")))
     return out.withColumn("difference", (F.col("paid_value") - F.col("items_value")).cast("decimal(21,2)"))
+
+
+TYPED_SCHEMAS = {"orders": schemas.ORDERS, "order_items": schemas.ORDER_ITEMS,
+                 "order_payments": schemas.ORDER_PAYMENTS}
+
+
+def export_order_tables_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the three typed order tables as header CSV folders; rows written per table.
+
+    Each folder reads back (``files.read_csv_typed``) into the same rows.
+    """
+    target = target or new_run_dir(spark, "order-csv")
+    typed = typed_order_tables(spark, folder)
+    tables = {"orders": typed.orders, "order_items": typed.items, "order_payments": typed.payments}
+    counts = [(name, write_csv(df, f"{target}/{name}")) for name, df in tables.items()]
+    return spark.createDataFrame(counts, "table_name string, rows_written bigint")
