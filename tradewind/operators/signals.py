@@ -121,37 +121,31 @@ def classify_opportunities(opps: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     losses (0.90); any keyword -> that keyword's type (0.70); else others
     (0.50).  "First" is the lowest rule rank, not the earliest position.
     """
-    found = _matches(F.col("notes"), rules)
-    first = F.get(found, 0)
-    compete = F.get(F.filter(found, lambda r: r["type"] == "compete"), 0)
-    status = F.lower(F.col("status"))
-    name = F.col("name")
+    # the matching rules are computed once per row; the branches only read them
+    staged = (opps.withColumn("_found", _matches(F.col("notes"), rules))
+              .withColumn("_first", F.get(F.col("_found"), 0))
+              .withColumn("_compete", F.get(F.filter(F.col("_found"), lambda r: r["type"] == "compete"), 0))
+              .withColumn("_status", F.lower(F.col("status"))))
+    first, compete, status, name = F.col("_first"), F.col("_compete"), F.col("_status"), F.col("name")
+    lost_compete = (status == "lost") & compete.isNotNull()
     none = F.lit(None).cast("struct<rule_rank:int,type:string,keyword:string>")
-    used = (F.when(status == "won", none)
-            .when((status == "lost") & compete.isNotNull(), compete)
-            .when(status == "lost", none)
-            .otherwise(first))
-    kind = (F.when(status == "won", "wins")
-            .when((status == "lost") & compete.isNotNull(), "compete")
-            .when(status == "lost", "losses")
-            .when(first.isNotNull(), first["type"])
+    used = (F.when(status == "won", none).when(lost_compete, compete)
+            .when(status == "lost", none).otherwise(first))
+    kind = (F.when(status == "won", "wins").when(lost_compete, "compete")
+            .when(status == "lost", "losses").when(first.isNotNull(), first["type"])
             .otherwise("others"))
-    confidence = (F.when(status == "won", 0.95)
-                  .when((status == "lost") & compete.isNotNull(), 0.85)
-                  .when(status == "lost", 0.90)
-                  .when(first.isNotNull(), 0.70)
-                  .otherwise(0.50))
+    confidence = (F.when(status == "won", 0.95).when(lost_compete, 0.85)
+                  .when(status == "lost", 0.90).when(first.isNotNull(), 0.70).otherwise(0.50))
     summary = (F.when(status == "won", F.concat(F.lit("Won: "), name, F.lit(" ($"),
                                                 _money(F.col("estimated_value")), F.lit(")")))
-               .when((status == "lost") & compete.isNotNull(),
-                     F.concat(F.lit("Lost: "), name, F.lit(" — competitive loss ("), compete["keyword"],
-                              F.lit(")")))
+               .when(lost_compete, F.concat(F.lit("Lost: "), name, F.lit(" — competitive loss ("),
+                                            compete["keyword"], F.lit(")")))
                .when(status == "lost", F.concat(F.lit("Lost: "), name))
                .when(first.isNotNull(), F.concat(name, F.lit(": "), first["keyword"],
                                                  F.lit(" signal detected")))
                .otherwise(F.concat(F.lit("Active: "), name, F.lit(" — "), F.col("stage"),
                                    F.lit(" stage"))))
-    return (opps.withColumn("_used", used)
+    return (staged.withColumn("_used", used)
             .select("ord", "id", kind.alias("type"),
                     F.col("_used.keyword").alias("keyword"),
                     F.coalesce(F.col("_used.rule_rank"), F.lit(0)).cast("int").alias("rule_rank"),
