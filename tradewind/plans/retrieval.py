@@ -145,5 +145,6 @@ def enrichment_block(spark: SparkSession, folder: str) -> DataFrame:
 
 def grounded_prompts(spark: SparkSession, folder: str) -> DataFrame:
     index = write_index(spark, folder)
-    return ops.build_prompts(accepted_questions(spark, folder), contexts_for(spark, folder, index),
-                             enrichment_block(spark, folder))
+    prompts = ops.build_prompts(accepted_questions(spark, folder), contexts_for(spark, folder, index),
+                                enrichment_block(spark, folder))
+    return prompts.select("request_id", "system_message", "user_message", "hit_ids")
