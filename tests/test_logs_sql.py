@@ -1,4 +1,4 @@
-"""Log queries against their reference SQL at sf0.01."""
+"""Log queries against their independent SQL at sf0.01."""
 
 import pytest
 
@@ -21,5 +21,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,json_cols", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql, json_cols):
+def test_matches_independent_sql(spark, sf_dir, duck, job, sql, json_cols):
     assert_same(job(spark, sf_dir), duck, sql, json_columns=json_cols)

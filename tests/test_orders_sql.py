@@ -1,4 +1,4 @@
-"""Loading and mart queries against their reference SQL at sf0.01."""
+"""Loading and mart queries against their independent SQL at sf0.01."""
 
 import pytest
 
@@ -29,5 +29,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
+def test_matches_independent_sql(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)

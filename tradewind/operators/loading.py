@@ -1,6 +1,6 @@
 """Loading: raw exported order files to typed, checked order tables.
 
-Raw files carry every value as text.  The loaders keep the reference columns,
+Raw files carry every value as text.  The loaders keep the columns of the typed tables,
 cast them, keep the first row of a repeated order and number item and payment
 rows in file order.  Nothing is dropped silently: rows that break a key,
 reference, not-null or numeric rule are listed by ``constraint_violations``.

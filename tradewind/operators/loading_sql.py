@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the loading queries, over the raw tables by name.
+"""Independent SQL (DuckDB) for the loading queries, over the raw tables by name.
 
 Tests run these next to the Spark operators and compare the results.  The
 typed-table fragments are reused by the mart queries.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the log queries, over the raw tables by name."""
+"""Independent SQL (DuckDB) for the log queries, over the raw tables by name."""
 
 from tradewind.operators.retrieval_sql import RESULTS_BLOCK_CTE
 

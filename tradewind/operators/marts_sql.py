@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the mart queries, over the raw tables by name."""
+"""Independent SQL (DuckDB) for the mart queries, over the raw tables by name."""
 
 from tradewind.operators.loading_sql import (
     TYPED_ITEMS_CTE, TYPED_ORDERS_CTE, TYPED_PAYMENTS_CTE, int_sql,

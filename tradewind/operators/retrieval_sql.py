@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the retrieval queries, over the raw tables by name."""
+"""Independent SQL (DuckDB) for the retrieval queries, over the raw tables by name."""
 
 from tradewind.operators.loading_sql import WS
 from tradewind.operators.marts_sql import TRANSLATED_CTE
