@@ -140,16 +140,35 @@ def test_pending_batches_and_resync(spark):
     assert flags[1] is True and flags[8] is None and flags[2] is False
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 8])
-def test_assign_ids_matches_sorted_order(spark, buckets):
+def test_assign_ids_matches_sorted_order(spark):
     df = spark.createDataFrame([(k, f"t{(k or 0) % 3}{i}") for i, k in enumerate([5, 3, 9, 1, 7, 7, 2, None, 4])],
                                "k long, t string")
-    got = assign_ids(df, "k", then_by=["t"], buckets=buckets).orderBy("id").collect()
+    got = assign_ids(df, "k", then_by=["t"]).orderBy("id").collect()
     assert [r.id for r in got] == list(range(1, 10))
     keys = [(r.k is None, r.k or 0, r.t) for r in got]
     assert keys == sorted(keys)
 
 
+def test_assign_ids_with_heavy_ties_and_nulls(spark):
+    """Most rows share one key or have none; the tie-break still orders them."""
+    keys = [7] * 600 + [None] * 300 + list(range(100))
+    df = spark.createDataFrame([(k, i * 7919 % 1000) for i, k in enumerate(keys)], "k long, t long")
+    got = assign_ids(df, "k", then_by=["t"], descending=True).orderBy("id").collect()
+    assert [r.id for r in got] == list(range(1, 1001))
+    order = [(r.k is None, -(r.k or 0), r.t) for r in got]
+    assert order == sorted(order)
+
+
+def test_signal_report_orders_by_origin_before_large_ord(spark):
+    names = signals.SIGNAL_COLUMNS
+    row = dict.fromkeys(names)
+    schema = ", ".join(f"{n} {'long' if n == 'ord' else 'int' if n == 'rule_rank' else 'string'}" for n in names)
+    crm = spark.createDataFrame([tuple({**row, "ord": 2 * 10**15, "rule_rank": 1}.values())], schema)
+    notes = spark.createDataFrame([tuple({**row, "ord": 3, "rule_rank": 1}.values())], schema)
+    got = [(r.position, r.origin) for r in signals.signal_report(crm, notes).orderBy("position").collect()]
+    assert got == [(1, 1), (2, 2)]
+
+
 def test_constraint_rules_on_odd_rows(spark):
     o = spark.createDataFrame([("o1", "c", "delivered", "", "", "", "", "", 1),
                                ("o1", "c", "canceled", "", "", "", "", "", 2),

@@ -3,10 +3,8 @@
 DataFrames have no row order, so every operator here takes the order as
 explicit columns.  Consecutive numbering over a whole table would normally
 need a window without a partition key, which Spark runs in one task.  Instead
-``assign_ids`` splits the sort key into ranges picked from approximate
-quantiles, numbers rows inside each range in parallel and adds the running
-total of the range sizes.  The ranges only balance the work: the numbering
-is exact whatever boundaries the quantiles give.
+``assign_ids`` sorts the rows into ranges, writes them once, and adds to each
+row's place in its range the number of rows in the ranges before it.
 """
 
 from __future__ import annotations
@@ -16,12 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_range_bucket"
-_OFFSET = "_range_offset"
-# The range lookup is a literal expression; beyond this many ranges it would
-# outgrow generated code without balancing the work any better.
-MAX_BUCKETS = 4096
+from tradewind.sources.tables import materialize
 
+_PLACE, _PART, _OFFSET = "_numbered_place", "_numbered_range", "_numbered_offset"
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """One row per key: the first in ``order_by`` order (ON CONFLICT DO NOTHING)."""
@@ -34,70 +29,31 @@ def keep_last(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     return keep_first(df, keys, [F.col(order_col).desc()])
 
 
-def _range_splits(df: DataFrame, key: Column, buckets: int, relative_error: float) -> list[float]:
-    probe = df.select(key.cast("double").alias("_k"))
-    probs = [i / buckets for i in range(1, buckets)]
-    found = probe.approxQuantile("_k", probs, relative_error) if probs else []
-    inner = sorted({v for v in found if v == v and v not in (float("inf"), float("-inf"))})
-    return [float("-inf"), *inner, float("inf")]
-
-
-def _bucket_of(key: Column, splits: list[float]) -> Column:
-    """Index of the range holding ``key`` (splits[i] <= key < splits[i+1]).
-
-    A binary search over the literal split points, written as nested CASE
-    expressions so it stays in generated code: depth log2(len(splits)).
-    """
-    k = key.cast("double")
-
-    def search(lo: int, hi: int) -> Column:
-        # ranges lo .. hi-1; split point splits[mid] separates them
-        if hi - lo <= 1:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(k < F.lit(splits[mid]), search(lo, mid)).otherwise(search(mid, hi))
-
-    ranges = len(splits) - 1
-    return F.when(k.isNull() | F.isnan(k), F.lit(ranges)).otherwise(search(0, ranges))
-
-
 def assign_ids(df: DataFrame, key: str | Column, then_by: Sequence[Column | str] = (),
-               id_col: str = "id", start: int = 1, descending: bool = False,
-               buckets: int | None = None, relative_error: float = 0.001,
-               range_key: Column | None = None) -> DataFrame:
+               id_col: str = "id", start: int = 1, descending: bool = False) -> DataFrame:
     """Number all rows ``start, start+1, ...`` with no gaps in a stated order.
 
-    The order is ``key`` (numeric; NULL last), ascending unless ``descending``,
-    then ``then_by``.  Give a total order: ties left after ``then_by`` are
-    numbered arbitrarily.  ``buckets`` defaults to the shuffle partition count.
-    ``range_key`` replaces the numeric key used to split the work into ranges;
-    it must never decrease along the order (for example ``a * 1e12 + b`` for
-    the order ``a, b``), and then ``key`` may be of any type.
+    The order is ``key`` (NULL last), ascending unless ``descending``, then
+    ``then_by``.  Ranges are cut over the whole order, so equal or NULL keys
+    spread over tasks as far as ``then_by`` tells them apart.  Rows that tie in
+    every column are numbered arbitrarily.
     """
-    spark = df.sparkSession
     key_col = F.col(key) if isinstance(key, str) else key
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = min(buckets, MAX_BUCKETS)
-    if range_key is None:
-        range_key = -key_col.cast("double") if descending else key_col.cast("double")
-    splits = _range_splits(df, range_key, max(1, buckets), relative_error)
-
     primary = key_col.desc_nulls_last() if descending else key_col.asc_nulls_last()
-    tie_cols = [F.col(c) if isinstance(c, str) else c for c in then_by]
-    bucketed = df.withColumn(_BUCKET, _bucket_of(range_key, splits))
-
-    # One row per range: bounded by the number of split points, so the
-    # running total is a tiny single-task window and its result is broadcast.
-    sizes = bucketed.groupBy(_BUCKET).count()
-    offsets = sizes.select(
-        _BUCKET,
-        F.coalesce(F.sum("count").over(
-            Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias(_OFFSET))
-
-    within = Window.partitionBy(_BUCKET).orderBy(primary, *tie_cols)
-    numbered = bucketed.withColumn("_in_range", F.row_number().over(within))
-    return (numbered.join(F.broadcast(offsets), _BUCKET)
-            .withColumn(id_col, (F.col(_OFFSET) + F.col("_in_range") + F.lit(start - 1)).cast("long"))
-            .drop(_BUCKET, _OFFSET, "_in_range"))
+    order = [primary, *(F.col(c) if isinstance(c, str) else c for c in then_by)]
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(
+        df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+        .withColumn(_PLACE, F.monotonically_increasing_id()), "numbered")
+
+    # monotonically_increasing_id holds the partition above bit 33 and the row
+    # within it below.  One row per partition remains, so the running total is
+    # a tiny window and its result is broadcast.
+    part = F.shiftright(_PLACE, 33)
+    offsets = (placed.groupBy(part.alias(_PART)).count().select(
+        _PART, F.coalesce(F.sum("count").over(
+            Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_OFFSET)))
+    row = F.col(_PLACE).bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.withColumn(_PART, part).join(F.broadcast(offsets), _PART)
+            .withColumn(id_col, F.col(_OFFSET) + row + F.lit(start).cast("long"))
+            .drop(_PART, _OFFSET, _PLACE))

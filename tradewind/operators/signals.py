@@ -203,8 +203,7 @@ def signal_report(opportunity_signals: DataFrame | None, text_signals_df: DataFr
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    numbered = assign_ids(union, "origin", then_by=["ord", "rule_rank"], id_col="position",
-                          range_key=F.col("origin") * F.lit(1e15) + F.col("ord").cast("double"))
+    numbered = assign_ids(union, "origin", then_by=["ord", "rule_rank"], id_col="position")
     return numbered.select("position", F.col("origin").cast("int").alias("origin"), *SIGNAL_COLUMNS)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.session import new_run_dir
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
@@ -59,6 +61,17 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
     return int(seen.get["n"])
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back.
+
+    Cuts the lineage: a lost executor costs a reread, not a recomputation, and
+    several readers share one run of the plan.
+    """
+    path = f"{new_run_dir(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Append ``df`` to the dataset at ``path`` and return the rows written."""
     seen = Observation("rows_appended")
