@@ -61,15 +61,26 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
     return int(seen.get["n"])
 
 
+# Spark then deletes a query's shuffle files when it ends, not when its driver
+# happens to collect garbage.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once below the shared folder and read back.
 
     Cuts the lineage: a lost executor costs a reread, not a recomputation, and
     several readers share one run of the plan.
     """
-    path = f"{new_run_dir(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, label)}/rows"
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
