@@ -34,9 +34,10 @@ from tradewind.sources.tables import materialize
 LENGTH = 100
 ANCHOR = 32
 SHARD_BYTES = 1 << 17
-# Segments that share an anchor beyond this number are compared window by window
-# with hashes, because a shard must fit in one task.
-CROWD = 500
+# A shard must fit in one task, so the segments of an anchor shared by more than
+# this number are dealt over several shards.  What is still unique in its shard is
+# then compared across them by hashes.
+CROWD = 2000
 _BATCH_ROWS = 2000
 _PLACE_BITS = 20
 _NO_ID = -(1 << 63)
@@ -100,10 +101,10 @@ def _anchor_batch(ids: list[int], texts: list[bytes]) -> pa.RecordBatch:
     group = np.cumsum(new_anchor) - 1
     kinds = np.bincount(group[new_segment], minlength=group[-1] + 1 if len(by) else 0)
     shared = np.bincount(group, minlength=len(kinds)) > 1
-    # An anchor met twice here is known to repeat: its rows are spread by their own
-    # hash, and one witness tells the other tasks' rows about it.
+    # An anchor met twice here is known to repeat: its rows are spread at random,
+    # and one witness tells the other tasks' rows about it.
     repeats = shared[group]
-    route = np.where(repeats, whole[by], anchors[by])
+    route = np.where(repeats, whole[by] + doc[by] * 0x9E3779B97F4A7C1, anchors[by])
     weight = np.where(repeats, 2, 1)
     witness = by[new_anchor & repeats]
     fields = {"route": np.concatenate([route, anchors[witness]]), "weight": np.concatenate([weight, np.full(len(witness), 2)]),
@@ -128,53 +129,59 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _anchor_batch(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist())
 
 
-def _shard_repeats(anchors: list[int], docs: list[int], tags: list[int], starts: list[int],
-                   pieces: list[bytes]) -> pd.DataFrame:
-    """Windows of one shard that start earlier elsewhere in it, as spans."""
-    text: list[int] = []
-    offsets = []
-    for piece in pieces:
-        offsets.append(len(text))
-        text += [byte + 2 for byte in piece] + [1]
-    text.append(0)
-    order = suffix_array(text, 258)
-    shared = np.array(common_prefixes(text, order))
-    places, offsets = np.array(order), np.array(offsets)
-    group = np.cumsum(shared < LENGTH)  # suffixes with one first window
-    row = np.searchsorted(offsets, places, "right") - 1
-    within = places - offsets[row]
-    valid = within + LENGTH <= np.array([len(piece) for piece in pieces])[row]
+def _shard_repeats(rows: pd.DataFrame) -> pd.DataFrame:
+    """Spans of one shard whose windows start earlier elsewhere in it.
+
+    First occurrences from crowded groups come too, each with a 128-bit hash.
+    """
+    pieces = rows["piece"].tolist()
+    sizes = np.array([len(piece) for piece in pieces])
+    text = np.frombuffer(b"\0".join(pieces) + b"\0\0", np.uint8).astype(np.int16) + 2
+    offsets = np.cumsum(np.concatenate([[0], sizes[:-1] + 1]))
+    text[offsets + sizes], text[-1] = 1, 0
+    order = suffix_array(text, LENGTH)
+    group = np.cumsum(common_prefixes(text, order, LENGTH) < LENGTH)  # suffixes with one first window
+    row = np.searchsorted(offsets, order, "right") - 1
+    within = order - offsets[row]
+    valid = within + LENGTH <= sizes[row]
     group, row, within = group[valid], row[valid], within[valid]
-    doc, tag, start = (np.array(x, np.int64)[row] for x in (docs, tags, starts))
+    doc, tag, start = (rows[name].to_numpy()[row] for name in ("doc", "tag", "start"))
     start = start + within
     by = np.lexsort((start, tag, doc, group))
-    later = by[1:][group[by][1:] == group[by][:-1]]
-    return pd.DataFrame({"doc": doc[later], "tag": tag[later], "start": start[later], "stop": start[later] + LENGTH})
+    first = np.concatenate([[True], group[by][1:] != group[by][:-1]])[:len(by)]
+    later = by[~first]
+    later = later[np.lexsort((start[later], tag[later], doc[later]))]
+    doc_l, tag_l, start_l = doc[later], tag[later], start[later]
+    new = np.concatenate([[True], (doc_l[1:] != doc_l[:-1]) | (tag_l[1:] != tag_l[:-1])
+                          | (start_l[1:] > start_l[:-1] + 1)])[:len(later)]
+    ends = np.append(np.flatnonzero(new)[1:], len(later)) - 1 if len(later) else np.empty(0, np.int64)
+    spans = pd.DataFrame({"doc": doc_l[new], "tag": tag_l[new], "start": start_l[new], "stop": start_l[ends] + LENGTH})
+    lone = by[first & rows["crowded"].to_numpy()[row[by]]]
+    hashes = [xxhash.xxh3_128_intdigest(pieces[r][w:w + LENGTH]) for r, w in zip(row[lone].tolist(), within[lone].tolist())]
+    windows = pd.DataFrame({"doc": doc[lone], "tag": tag[lone], "start": start[lone], "stop": start[lone] + LENGTH,
+                            "high": pd.array([(h >> 64) - (1 << 63) for h in hashes], "Int64"),
+                            "low": pd.array([(h & (1 << 64) - 1) - (1 << 63) for h in hashes], "Int64")})
+    return pd.concat([spans.assign(high=pd.NA, low=pd.NA).astype(windows.dtypes), windows])
 
 
 def _sort_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fill shards with whole anchor groups (rows come sorted by anchor) and find their repeats."""
-    held: list[tuple] = []
+    """Fill shards with whole groups (rows come sorted by ``shard``) and find their repeats."""
+    held: list[pd.DataFrame] = []
     size = 0
     for batch in batches:
-        for item in batch.itertuples(index=False):
-            if size >= SHARD_BYTES and held[-1][0] != item.anchor:
-                yield _shard_repeats(*map(list, zip(*held)))
-                held, size = [], 0
-            held.append(tuple(item))
-            size += len(item.piece)
-    if held:
-        yield _shard_repeats(*map(list, zip(*held)))
-
-
-def _window_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A 128-bit hash for every window of crowded segments."""
-    for batch in batches:
-        rows = [(*divmod(xxhash.xxh3_128_intdigest(item.piece[i:i + LENGTH]), 1 << 64), item.doc, item.tag, item.start + i)
-                for item in batch.itertuples(index=False) for i in range(len(item.piece) - LENGTH + 1)]
-        high, low, *rest = zip(*rows) if rows else [()] * 5
-        yield pd.DataFrame({"high": np.array(high, np.uint64).view(np.int64), "low": np.array(low, np.uint64).view(np.int64),
-                            **{name: np.array(x, np.int64) for name, x in zip(("doc", "tag", "start"), rest)}})
+        keys = batch["shard"].to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(batch)]
+        lengths = np.concatenate([[0], np.cumsum(batch["piece"].map(len))])
+        begin = 0
+        for at, until in zip(cuts, cuts[1:]):
+            same = bool(held) and at == begin and held[-1]["shard"].iloc[-1] == keys[at]
+            if size + lengths[at] - lengths[begin] >= SHARD_BYTES and not same:
+                yield _shard_repeats(pd.concat([*held, batch.iloc[begin:at]], ignore_index=True))
+                held, size, begin = [], 0, at
+        held.append(batch.iloc[begin:])
+        size += int(lengths[-1] - lengths[begin])
+    if size:
+        yield _shard_repeats(pd.concat(held, ignore_index=True))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -207,16 +214,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .select("part.anchor", "part.kinds", "doc", "tag", "part.start",
                 F.expr("substring(text, int(part.start + 1), part.size)").alias("piece"))
         .dropDuplicates(["anchor", "doc", "tag", "start"]), "pieces")  # repeated rows fetch a piece twice
-    shards = (pieces.filter(F.col("kinds") <= CROWD).select("anchor", "doc", "tag", "start", "piece")
-              .repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_sort_shards, _SPANS))
-    windows = pieces.filter(F.col("kinds") > CROWD).mapInPandas(
-        _window_hashes, "high long, low long, doc long, tag long, start long")
-    where = F.struct("doc", "tag", "start")
+    crowded = F.col("kinds") > CROWD
+    deal = F.when(crowded, F.pmod(F.xxhash64("doc", "start"), F.ceil(F.col("kinds") / CROWD))).otherwise(0)
+    found = materialize(
+        pieces.select(F.xxhash64("anchor", deal).alias("shard"), "doc", "tag", "start", "piece", crowded.alias("crowded"))
+        .repartition("shard").sortWithinPartitions("shard")
+        .mapInPandas(_sort_shards, f"{_SPANS}, high long, low long"), "shard-repeats")
+    windows, where = found.filter("high is not null"), F.struct("doc", "tag", "start")
     earliest = (windows.groupBy("high", "low").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("n"))
                 .filter("n > 1").drop("n"))
-    crowded = windows.join(earliest, ["high", "low"]).filter(where != F.col("first")).select(
-        "doc", "tag", "start", (F.col("start") + LENGTH).alias("stop"))
-    return whole.unionByName(shards).unionByName(crowded)
+    across = windows.join(earliest, ["high", "low"]).filter(where != F.col("first"))
+    columns = ["doc", "tag", "start", "stop"]
+    return whole.unionByName(found.filter("high is null").select(columns)).unionByName(across.select(columns))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
