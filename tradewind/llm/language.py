@@ -95,14 +95,18 @@ class Predictor:
         self.scores = np.zeros((1024, len(model.languages)))
 
     def _rows_of(self, words: Counter) -> list[int]:
+        rows = list(map(self.rows.get, words))
+        if None not in rows:
+            return rows
         if len(self.rows) > self.memo_words:
             self.rows.clear()
-        for word in [word for word in words if word not in self.rows]:
-            if len(self.rows) == len(self.scores):
-                self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-            self.scores[len(self.rows)] = self.model.score_word(word)
-            self.rows[word] = len(self.rows)
-        return [self.rows[word] for word in words]
+        for word in words:
+            if word not in self.rows:
+                if len(self.rows) == len(self.scores):
+                    self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+                self.scores[len(self.rows)] = self.model.score_word(word)
+                self.rows[word] = len(self.rows)
+        return list(map(self.rows.get, words))
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its probability among the learned ones."""

@@ -55,15 +55,17 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.greatest(F.size(a), F.size(b))
 
 
-def successors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, previous id, previous length)`` for each distinct id; the first follows the last."""
-    lengths = docs.groupBy(id_col).agg(
-        F.max(F.char_length(F.coalesce(text_col, F.lit("")))).alias("_length"))
-    placed = assign_ids(lengths, id_col, id_col="_place", start=0)
+def successors(rows: DataFrame) -> DataFrame:
+    """``(_key, _before, _before_length)`` for each distinct ``_key``: the key before it and its length.
+
+    The first key follows the last.
+    """
+    lengths = rows.groupBy("_key").agg(F.max(F.char_length("_text")).alias("_length"))
+    placed = assign_ids(lengths, "_key", id_col="_place", start=0)
     total = F.lit(placed.count())
-    before = placed.select(F.col(id_col).alias("_before"), F.col("_length").alias("_before_length"),
+    before = placed.select(F.col("_key").alias("_before"), F.col("_length").alias("_before_length"),
                            ((F.col("_place") + 1) % total).alias("_place"))
-    return placed.join(before, "_place").select(id_col, "_before", "_before_length")
+    return placed.join(before, "_place").select("_key", "_before", "_before_length")
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -75,25 +77,25 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeats, each row is compared, and one of its texts stands for the id when
     the document before it needs its next.  Rows with a null id come last.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col), text.alias("_text"))
-    # One shuffle of the texts by id serves both sides below.
-    same_id = Window.partitionBy(id_col).orderBy(F.xxhash64("_text"))
-    first = rows.withColumn("_copy", F.row_number().over(same_id)).filter("_copy = 1")
-    links = successors(docs, id_col, text_col)
-    donors = (first.join(links, first[id_col].eqNullSafe(links[id_col])).select(
-        F.col("_before"), F.expr("left(_text, _before_length div 2)").alias("_start"),
-        leaf_marks(tree(F.col("_text"))).alias("_next_marks")))
-    joined = rows.join(donors, rows[id_col].eqNullSafe(donors["_before"])).withColumn(
-        "n_chars", F.char_length("_text").cast("long"))
+    # Both sides of the join below read just these two columns, so that one
+    # shuffle of the texts serves them both.
+    no_id = F.lit((1 << 63) - 1)
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("_key"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    same_id = Window.partitionBy("_key").orderBy("_text")
+    first = rows.withColumn("_copy", F.lag(F.lit(1)).over(same_id)).filter("_copy is null")
+    donors = first.join(successors(rows), "_key").select(
+        F.col("_before").alias("_key"), F.expr("left(_text, _before_length div 2)").alias("_start"),
+        leaf_marks(tree(F.col("_text"))).alias("_next_marks"))
+    joined = rows.join(donors, "_key").withColumn("n_chars", F.char_length("_text").cast("long"))
     edited = joined.withColumn("_edited", F.expr(
         "concat(left(_text, int(n_chars - n_chars div 2)), left(_start, int(n_chars div 2)))"))
-    trees = edited.select(id_col, "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), "_next_marks",
+    trees = edited.select("_key", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), "_next_marks",
                           tree(F.col("_text")).alias("_tree"), tree(F.col("_edited")).alias("_edited_tree"))
     marks = trees.select("*", leaf_marks(F.col("_tree")).alias("_marks"),
                          leaf_marks(F.col("_edited_tree")).alias("_edited_marks"))
     return marks.select(
-        id_col, "n_chars", "edited_sha256", root(F.col("_tree")).alias("fingerprint"),
+        F.nullif("_key", no_id).alias(id_col), "n_chars", "edited_sha256", root(F.col("_tree")).alias("fingerprint"),
         root(F.col("_edited_tree")).alias("edited_fingerprint"),
         likeness(F.col("_marks"), F.col("_edited_marks")).alias("near_edited"),
         likeness(F.col("_marks"), F.col("_next_marks")).alias("near_next"))

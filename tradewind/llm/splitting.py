@@ -38,7 +38,7 @@ def matches(text: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
 class BoundedMemo(dict):
     """Results of ``compute`` by key; emptied when it holds ``limit`` entries."""
 
-    def __init__(self, compute, limit: int = 300_000):
+    def __init__(self, compute, limit: int = 200_000):
         super().__init__()
         self._compute, self._limit = compute, limit
 

@@ -90,15 +90,20 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
     """For each place of ``order``, how many symbols (up to ``limit``) its suffix shares with the one before it.
 
-    Values are computed in text order (permuted), all suffixes at once, and
-    only for those that still agree.
+    Values are computed in text order (permuted), four symbols of all suffixes
+    at once, and only for those that still agree.
     """
     before = np.empty(len(text), np.int64)
     before[order[1:]] = order[:-1]
-    padded = np.concatenate([text, np.zeros(limit, text.dtype)])
+    symbols = np.concatenate([text, np.zeros(limit + 4, text.dtype)]).astype(np.uint64)
+    fours = symbols[:-3] | symbols[1:-2] << 16 | symbols[2:-1] << 32 | symbols[3:] << 48
     shared = np.zeros(len(text), np.int64)
     alive = order[1:]
-    for length in range(limit):
-        alive = alive[padded[alive + length] == padded[before[alive] + length]]
-        shared[alive] = length + 1
-    return shared[order]
+    for length in range(0, limit, 4):
+        agree = fours[alive + length] == fours[before[alive] + length]
+        parted, alive = alive[~agree], alive[agree]
+        shared[alive] = length + 4
+        for place in range(length, length + 3):
+            parted = parted[symbols[parted + place] == symbols[before[parted] + place]]
+            shared[parted] = place + 1
+    return np.minimum(shared, limit)[order]
