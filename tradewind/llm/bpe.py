@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,7 @@ from tradewind.llm.splitting import BoundedMemo, matches
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Parts up to this many bytes are merged directly; longer ones by halves.
-LEAF_BYTES = 3
-# Encodings of parts up to this many bytes are remembered: words share them.
-MEMO_BYTES = 8
+LEAF_BYTES = 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,15 +40,20 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.pieces = {rank: token for token, rank in ranks.items()}
-        # Encodings by match, by part of a match, and of two adjacent tokens' bytes.
-        self._of_match = BoundedMemo(lambda match: self.encode_bytes(match.encode("utf-8")))
-        self._of_part = BoundedMemo(self.encode_bytes)
+        # Encodings by match, and of the bytes of two adjacent tokens.
+        self._of_match = BoundedMemo(self._packed, limit=400_000)
         self._of_pair = BoundedMemo(lambda pair: self.merge(self.pieces[pair[0]] + self.pieces[pair[1]]))
 
+    def _packed(self, match: str) -> bytes:
+        ids = self.encode_bytes(match.encode("utf-8"))
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def merge(self, data: bytes) -> tuple[int, ...]:
         """Encode a short string: merge the lowest-ranked pair, leftmost first, until none is left."""
         if (whole := self.ranks.get(data)) is not None:
             return (whole,)
+        if len(data) <= LEAF_BYTES:
+            return self._merge_leaf(data)
         parts = [data[i:i + 1] for i in range(len(data))]
         while len(parts) > 1:
             pairs = [self.ranks.get(a + b) for a, b in zip(parts, parts[1:])]
@@ -64,6 +68,21 @@ class Encoder:
             parts = merged
         return tuple(self.ranks[part] for part in parts)
 
+    def _merge_leaf(self, data: bytes) -> tuple[int, ...]:
+        """``merge`` for few bytes: one merge at a time, with the pairs' ranks kept up to date."""
+        rank, none = self.ranks.get, len(self.ranks)
+        parts = [data[i:i + 1] for i in range(len(data))]
+        pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := min(pairs)) < none:
+            i = pairs.index(best)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], none)
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+        return tuple(map(self.ranks.__getitem__, parts))
+
     def stable(self, a: int, b: int) -> bool:
         """Whether two adjacent tokens are the encoding of their bytes."""
         return self._of_pair[a, b] == (a, b)
@@ -86,18 +105,11 @@ class Encoder:
         if len(data) <= LEAF_BYTES:
             return self.merge(data)
         half = len(data) // 2
-        encode = self._of_part.__getitem__ if half <= MEMO_BYTES else self.encode_bytes
-        return self.join(encode(data[:half]), encode(data[half:]))
+        return self.join(self.encode_bytes(data[:half]), self.encode_bytes(data[half:]))
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
-        chunks = []
-        for found in matches(text):
-            ids: list[int] = []
-            for match in found:
-                ids += self._of_match[match]
-            chunks.append(np.array(ids, "<u4").tobytes())
-        return b"".join(chunks)
+        return b"".join(b"".join(map(self._of_match.__getitem__, found)) for found in matches(text))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes of packed token ids: the tokens' bytes, concatenated."""

@@ -36,15 +36,22 @@ def matches(text: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
 
 
 class BoundedMemo(dict):
-    """Results of ``compute`` by key; emptied when it holds ``limit`` entries."""
+    """Results of ``compute`` by key, at most ``2 * limit`` of them.
+
+    When ``limit`` new keys have come in, those not asked for since the last
+    time are forgotten.
+    """
 
     def __init__(self, compute, limit: int = 200_000):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._older = compute, limit, {}
 
     def __missing__(self, key):
-        value = self._compute(key)
+        value = self._older.pop(key, None)
+        if value is None:
+            value = self._compute(key)
         if len(self) >= self._limit:
+            self._older = dict(self)
             self.clear()
         self[key] = value
         return value
