@@ -34,7 +34,9 @@ def amount_text_status(col: Column, precision: int = 10, scale: int = 2,
     """Classify raw number text: 'null', 'bad_number', 'out_of_range' or NULL (valid)."""
     text = strip_space(col)
     pattern = INTEGER_TEXT if integer else DECIMAL_TEXT
-    target = "int" if integer else f"decimal({precision},{scale})"
+    in_range = text.try_cast(f"decimal({precision},{scale})").isNotNull()
+    if integer:
+        in_range = in_range & text.try_cast("int").isNotNull()
     return (F.when(F.coalesce(text, F.lit("")) == "", F.lit("null"))
             .when(~text.rlike(pattern), F.lit("bad_number"))
-            .when(text.try_cast(target).isNull(), F.lit("out_of_range")))
+            .when(~in_range, F.lit("out_of_range")))

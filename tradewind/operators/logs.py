@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions import prefix
+from tradewind.functions.json import parse_one_value
 from tradewind.operators.ordering import assign_ids
 
 ACK_SCHEMA = "id bigint, acked_at timestamp"
@@ -91,7 +92,7 @@ def recent_results(log: DataFrame, limit: int = 20) -> DataFrame:
 def result_records(exchanges: DataFrame, analysis_type: str = "agent_query") -> DataFrame:
     """Shape agent replies into result rows; replies that are not a JSON object or carry
     an ``error`` member are dropped.  ``result_data`` is ``{"question", "response"}`` JSON."""
-    parsed = F.try_parse_json(F.col("response"))
+    parsed = parse_one_value(exchanges.sparkSession, F.col("response"))
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     has_error = F.coalesce(F.array_contains(F.json_object_keys(F.col("response")), "error"), F.lit(False))
     kept = exchanges.filter(is_object & ~has_error)
@@ -113,10 +114,9 @@ def with_new_ids(rows: DataFrame, order_key: str, first_id: int) -> DataFrame:
     return assign_ids(rows, order_key, id_col="id", start=first_id)
 
 
-def next_id(log: DataFrame) -> int:
-    """max(id) + 1 of a log (1 for an empty log); one aggregate row reaches the driver."""
-    top = log.agg(F.max("id").alias("m")).first()["m"]
-    return (top or 0) + 1
+def next_id(*logs: DataFrame | None) -> int:
+    """The largest id of all given logs plus 1 (1 without rows); one aggregate row per log reaches the driver."""
+    return 1 + max((log.agg(F.max("id").alias("m")).first()["m"] or 0 for log in logs if log is not None), default=0)
 
 
 def results_to_append(records: DataFrame, first_id: int, now: dt.datetime) -> DataFrame:

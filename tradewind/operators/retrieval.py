@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind.functions import float_text, prefix, stable_id, strip_space, tokens
+from tradewind.functions.json import parse_one_value
+from tradewind.functions.numbers import DECIMAL_TEXT
 from tradewind.operators.ordering import keep_first
 
 DOC_COLUMNS = ["id", "content", "title", "doc_type", "category", "score", "source_file"]
@@ -65,11 +67,12 @@ def review_documents(reviews: DataFrame, source_file: str = "reviews") -> DataFr
     kept = reviews.filter(msg.isNotNull() & (msg != "") & (msg != "No comment"))
     latest = keep_first(kept.withColumn("id", stable_id("review", F.col("review_id"), F.col("order_id"))),
                         ["id"], [F.col("line_no").desc()])
-    score = F.coalesce(F.col("review_score").try_cast("double"), F.lit(0.0))
+    score_text = strip_space(F.col("review_score"))
+    score = F.coalesce(F.when(score_text.rlike(DECIMAL_TEXT), score_text.try_cast("double")), F.lit(0.0))
     title = F.coalesce(F.nullif(F.col("review_comment_title"), F.lit("")), F.lit("No title"))
     return latest.select(
         "id",
-        F.concat(F.lit("Review (score "), float_text(score), F.lit("/5): "), title, F.lit(". "), msg)
+        F.concat(F.lit("Review (score "), F.format_string("%.1f", score), F.lit("/5): "), title, F.lit(". "), msg)
         .alias("content"),
         prefix(title, 200).alias("title"), F.lit("review").alias("doc_type"),
         F.lit("review").alias("category"), score.alias("score"),
@@ -235,7 +238,7 @@ def clean_questions(requests: DataFrame, max_bytes: int = 10000) -> DataFrame:
     ``question`` is the stripped text for ok rows and NULL otherwise.
     """
     body = F.when(F.col("content_length").isNotNull(), F.col("body"))
-    parsed = F.try_parse_json(body)
+    parsed = parse_one_value(requests.sparkSession, body)
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     member = F.try_variant_get(parsed, "$.question", "variant")
     is_string = F.schema_of_variant(member) == "STRING"
@@ -302,9 +305,8 @@ def enrichment_block(pending_results: DataFrame, limit: int = 5,
 def build_prompts(questions: DataFrame, contexts: DataFrame, enrichment: DataFrame,
                   system_prompt: str = SYSTEM_PROMPT, id_col: str = "request_id") -> DataFrame:
     """System and user messages per question; one enrichment block shared by the batch."""
-    block = enrichment.select("block").withColumn("_row", F.lit(1))
-    joined = (questions.select(id_col, "question").join(contexts, id_col)
-              .withColumn("_row", F.lit(1)).join(block, "_row"))
+    # the enrichment is always one row
+    joined = questions.select(id_col, "question").join(contexts, id_col).crossJoin(F.broadcast(enrichment.select("block")))
     user = F.concat(F.lit("## Search Results (Knowledge Base)\n\n"), F.col("context"), F.lit("\n\n"),
                     F.col("block"), F.lit("## User Question\n\n"), F.col("question"))
     return joined.select(id_col, "question", F.lit(system_prompt).alias("system_message"),

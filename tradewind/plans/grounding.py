@@ -18,7 +18,7 @@ from tradewind.operators import retrieval as ops
 from tradewind.plans.logs import acknowledge
 from tradewind.plans.retrieval import accepted_questions, contexts_for, enrichment_block, write_index
 from tradewind.session import new_run_dir
-from tradewind.sources.tables import append_table, overwrite_table, read_table
+from tradewind.sources.tables import append_table, overwrite_table, read_optional, read_table
 
 AGENT_NAME = "kb-assistant"
 
@@ -37,7 +37,7 @@ def ask_and_log(spark: SparkSession, folder: str, model_fn, model: str, now: dt.
     index = write_index(spark, folder, f"{run}/index")
     questions = accepted_questions(spark, folder)
 
-    overwrite_table(enrichment_block(spark, folder), f"{run}/enrichment")
+    overwrite_table(enrichment_block(spark, folder, result_acks), f"{run}/enrichment")
     block = spark.read.parquet(f"{run}/enrichment")
     prompts = ops.build_prompts(questions, contexts_for(spark, folder, index), block, system_prompt)
     prompts = prompts.withColumn("_row", F.lit(1)).join(
@@ -47,10 +47,12 @@ def ask_and_log(spark: SparkSession, folder: str, model_fn, model: str, now: dt.
     answered = spark.read.parquet(f"{run}/answers")
 
     log = read_table(spark, folder, "agent_insights")
-    rows = log_ops.insights_to_append(answered, log_ops.next_id(log), now, agent_name, model)
+    log_target = log_target or f"{run}/agent_insights"
+    first_id = log_ops.next_id(log, read_optional(spark, log_target))
+    rows = log_ops.insights_to_append(answered, first_id, now, agent_name, model)
     overwrite_table(rows, f"{run}/appended")
     appended = spark.read.parquet(f"{run}/appended")
-    append_table(appended, log_target or f"{run}/agent_insights")
+    append_table(appended, log_target)
 
     results = read_table(spark, folder, "analytical_results")
     acknowledge(spark, results, result_acks or f"{run}/result_acks",

@@ -9,6 +9,7 @@ below the session's shared folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -16,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import logs as ops
-from tradewind.plans.orders import raw_order_tables
 from tradewind.operators import loading
 from tradewind.plans.retrieval import enrichment_block
 from tradewind.session import new_run_dir
-from tradewind.sources.tables import append_table, overwrite_table, read_optional, read_table
+from tradewind.sources.tables import append_table, materialize, overwrite_table, read_optional, read_table
 
+LOG = logging.getLogger(__name__)
 INSIGHTS, RESULTS, EXCHANGES = "agent_insights", "analytical_results", "agent_exchanges"
 
 
@@ -33,7 +34,7 @@ def acknowledge(spark: SparkSession, log: DataFrame, acks_path: str, ids: DataFr
                 now: dt.datetime | None = None) -> int:
     """Append the not yet acknowledged, known ``ids`` to the acknowledgement table."""
     fresh = ops.new_acks(log, read_optional(spark, acks_path), ids, now or _utc_now())
-    return append_table(fresh.coalesce(1), acks_path)
+    return append_table(fresh, acks_path)
 
 
 def pending_insights(spark: SparkSession, folder: str, limit: int = 500) -> DataFrame:
@@ -66,25 +67,26 @@ def mark_results_consumed(spark: SparkSession, folder: str, acks_path: str | Non
     """Acknowledge the results of the current enrichment block; flags after marking."""
     log = read_table(spark, folder, RESULTS)
     acks_path = acks_path or f"{new_run_dir(spark, 'result-acks')}/acks"
-    ids = enrichment_block(spark, folder).select(F.explode("result_ids").alias("id"))
+    ids = enrichment_block(spark, folder, acks_path).select(F.explode("result_ids").alias("id"))
     acknowledge(spark, log, acks_path, ids)
     return ops.effective_flags(log, "consumed", read_optional(spark, acks_path))
 
 
 def sync_insight_batch(spark: SparkSession, log: DataFrame, target: str, acks_path: str,
-                       staging: str, limit: int = 5000) -> int:
+                       staging: str, limit: int = 5000) -> tuple[int, int]:
     """One sync run: copy the oldest pending batch to ``target``, then acknowledge it.
 
     The batch is written to ``staging`` first, so the append and the
     acknowledgement see the same rows.  Rows already in the target (a run
-    stopped after its append) are not appended again.  Returns the batch size.
+    stopped after its append) are not appended again.  Returns the batch size
+    and the rows appended.
     """
     batch_path = f"{staging}/batch-{uuid.uuid4().hex}"
     size = overwrite_table(
         ops.pending_insights(log, read_optional(spark, acks_path), limit).select(*ops.SYNCED_COLUMNS),
         batch_path)
     if size == 0:
-        return 0
+        return 0, 0
     batch = spark.read.parquet(batch_path)
     existing = read_optional(spark, target)
     fresh = batch
@@ -92,16 +94,19 @@ def sync_insight_batch(spark: SparkSession, log: DataFrame, target: str, acks_pa
         # the batch is bounded by ``limit``, so its ids are broadcast to probe the target
         already = existing.select("id").join(F.broadcast(batch.select("id")), "id", "left_semi")
         fresh = batch.join(already, "id", "left_anti")
-    append_table(fresh, target)
+    appended = append_table(fresh, target)
     acknowledge(spark, log, acks_path, batch.select("id"))
-    return size
+    return size, appended
 
 
 def sync_insights(spark: SparkSession, folder: str, target: str | None = None, limit: int = 5000) -> DataFrame:
-    """One batch of pending insights appended to the target, then marked; the target's rows."""
+    """One batch of pending insights appended to the target, then marked; the target's rows.
+
+    Marks are kept beside the target, so the next run goes on with the next batch.
+    """
     run = new_run_dir(spark, "insight-sync")
-    target = target or f"{run}/target"
-    sync_insight_batch(spark, read_table(spark, folder, INSIGHTS), target, f"{run}/acks", f"{run}/staging", limit)
+    target = (target or f"{run}/target").rstrip("/")
+    sync_insight_batch(spark, read_table(spark, folder, INSIGHTS), target, f"{target}_acks", f"{run}/staging", limit)
     return read_optional(spark, target) or spark.createDataFrame([], "id bigint, created_at timestamp, "
                                                                     "agent_name string, question string, "
                                                                     "answer string")
@@ -117,7 +122,7 @@ def drain_insight_backlog(spark: SparkSession, folder: str, target: str | None =
     run = new_run_dir(spark, "insight-drain")
     target = target or f"{run}/target"
     log = read_table(spark, folder, INSIGHTS)
-    while sync_insight_batch(spark, log, target, f"{run}/acks", f"{run}/staging", limit) > 0:
+    while sync_insight_batch(spark, log, target, f"{run}/acks", f"{run}/staging", limit)[0] > 0:
         pass
     return read_optional(spark, target) or spark.createDataFrame(
         [], "id bigint, created_at timestamp, agent_name string, question string, answer string")
@@ -134,26 +139,28 @@ def sync_order_snapshots(spark: SparkSession, folder: str, tables: Sequence[str]
     failing table reports ``error`` and the others still run.
     """
     target = target or new_run_dir(spark, "snapshots")
-    raw = raw_order_tables(spark, folder)
-    loaders = {
-        "orders": (raw.orders, lambda: loading.load_orders(raw.orders)),
-        "order_items": (raw.items, lambda: loading.load_order_items(raw.items)),
-        "order_payments": (raw.payments, lambda: loading.load_order_payments(raw.payments)),
-    }
+    loaders = {"orders": ("shop_orders", loading.load_orders), "order_items": ("order_lines", loading.load_order_items),
+               "order_payments": ("order_payments", loading.load_order_payments)}
+
+    def sync(name: str) -> tuple[int, int]:
+        """Rows found and rows written."""
+        if name == "agent_insights":
+            return sync_insight_batch(spark, read_table(spark, folder, INSIGHTS), f"{target}/{name}",
+                                      f"{target}/_acks/{name}", f"{target}/_staging/{name}")
+        source, load = loaders[name]
+        rows = read_table(spark, folder, source)
+        if rows.isEmpty():
+            return 0, 0
+        written = overwrite_table(load(rows), f"{target}/{name}")
+        return written, written
+
     report = []
     for name in tables:
         try:
-            if name in loaders:
-                source, load = loaders[name]
-                if source.isEmpty():
-                    report.append((name, "empty", 0))
-                    continue
-                report.append((name, "success", overwrite_table(load(), f"{target}/{name}")))
-            elif name == "agent_insights":
-                n = sync_insight_batch(spark, read_table(spark, folder, INSIGHTS), f"{target}/{name}",
-                                       f"{target}/_acks/{name}", f"{target}/_staging/{name}")
-                report.append((name, "success" if n else "empty", n))
+            found, written = sync(name)
+            report.append((name, "success" if found else "empty", written))
         except Exception:  # a failed table is reported; the others still run
+            LOG.exception("table %s was not synced", name)
             report.append((name, "error", 0))
     return spark.createDataFrame(report, "table_name string, status string, rows_written bigint")
 
@@ -166,14 +173,15 @@ def write_back_agent_results(spark: SparkSession, folder: str, now: dt.datetime
                              log_target: str | None = None) -> DataFrame:
     """Append shaped agent replies to the results log as pending results; the appended rows.
 
-    Ids continue after the largest id of the log (one writer per log).
-    ``log_target`` is where the new rows are appended (default: a new folder).
+    Ids continue after the largest id of the log and of ``log_target``, where
+    the new rows are appended (default: a new folder).  One writer per log.
     """
-    log = read_table(spark, folder, RESULTS)
-    rows = ops.results_to_append(result_records(spark, folder), ops.next_id(log), now or _utc_now())
-    log_target = log_target or f"{new_run_dir(spark, 'results-log')}/analytical_results"
+    run = new_run_dir(spark, "results-log")
+    log_target = log_target or f"{run}/analytical_results"
+    first_id = ops.next_id(read_table(spark, folder, RESULTS), read_optional(spark, log_target))
+    rows = materialize(ops.results_to_append(result_records(spark, folder), first_id, now or _utc_now()), "results")
     append_table(rows, log_target)
-    return spark.read.parquet(log_target)
+    return rows
 
 
 def cited_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import retrieval as ops
 from tradewind.operators.catalog import with_category
+from tradewind.operators.logs import pending
 from tradewind.session import new_run_dir
-from tradewind.sources.tables import overwrite_table, read_table
+from tradewind.sources.tables import overwrite_table, read_optional, read_table
 
 FILE_FOLDER = "documents"
 
@@ -134,17 +135,14 @@ def question_contexts(spark: SparkSession, folder: str) -> DataFrame:
     return contexts_for(spark, folder, write_index(spark, folder))
 
 
-def pending_results_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Results not yet consumed: consumed is false (NULL is not pending)."""
-    return read_table(spark, folder, "analytical_results").filter(F.col("consumed") == F.lit(False))
+def enrichment_block(spark: SparkSession, folder: str, acks_path: str | None = None) -> DataFrame:
+    """The newest results that are pending: not consumed, and not acknowledged at ``acks_path``."""
+    acks = read_optional(spark, acks_path) if acks_path else None
+    return ops.enrichment_block(pending(read_table(spark, folder, "analytical_results"), "consumed", acks))
 
 
-def enrichment_block(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.enrichment_block(pending_results_log(spark, folder))
-
-
-def grounded_prompts(spark: SparkSession, folder: str) -> DataFrame:
+def grounded_prompts(spark: SparkSession, folder: str, acks_path: str | None = None) -> DataFrame:
     index = write_index(spark, folder)
     prompts = ops.build_prompts(accepted_questions(spark, folder), contexts_for(spark, folder, index),
-                                enrichment_block(spark, folder))
+                                enrichment_block(spark, folder, acks_path))
     return prompts.select("request_id", "system_message", "user_message", "hit_ids")

@@ -49,7 +49,7 @@ def signal_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.signal_counts(signal_report(spark, folder))
+    return ops.signal_counts(_report_order(spark, folder))
 
 
 def deal_summary(spark: SparkSession, folder: str) -> DataFrame:
