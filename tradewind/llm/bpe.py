@@ -41,7 +41,7 @@ class Encoder:
         self.ranks = ranks
         self.pieces = {rank: token for token, rank in ranks.items()}
         # Encodings by match, and of the bytes of two adjacent tokens.
-        self._of_match = BoundedMemo(self._packed, limit=400_000)
+        self._of_match = BoundedMemo(self._packed, limit=180_000)
         self._of_pair = BoundedMemo(lambda pair: self.merge(self.pieces[pair[0]] + self.pieces[pair[1]]))
 
     def _packed(self, match: str) -> bytes:

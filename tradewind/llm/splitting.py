@@ -42,7 +42,7 @@ class BoundedMemo(dict):
     time are forgotten.
     """
 
-    def __init__(self, compute, limit: int = 200_000):
+    def __init__(self, compute, limit: int = 100_000):
         super().__init__()
         self._compute, self._limit, self._older = compute, limit, {}
 
