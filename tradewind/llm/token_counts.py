@@ -54,7 +54,7 @@ class Counter:
         self._ranks, self._symbols = ranks, byte_symbols()
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first))) if specials else None
-        self._of_match = BoundedMemo(self.count_match)
+        self._of_match = BoundedMemo(self.count_match, limit=250_000)
 
     def count_match(self, match: str) -> int:
         """Tokens of one match of the split pattern."""
