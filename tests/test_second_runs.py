@@ -89,3 +89,13 @@ def test_review_scores_that_only_look_like_numbers(spark):
     got = {r.line_no: (r.score, r.content) for r in retrieval.review_documents(df).collect()}
     assert [got[i][0] for i in range(5)] == [0.0, 0.0, 4.0, 0.0, 0.0]
     assert got[2][1] == "Review (score 4.0/5): No title. m"
+
+
+def test_question_coverage(spark):
+    day, later = dt.datetime(2026, 1, 1, 23, 59), dt.datetime(2026, 1, 2)
+    asked = spark.createDataFrame([(1, day, "Red chair"), (2, day, "???"), (3, day, "blue"), (4, later, "CHAIR chair")],
+                                  "request_id long, received_at timestamp, question string")
+    postings = spark.createDataFrame([("chair", "d1"), ("chair", "d2"), ("table", "d1")], "term string, id string")
+    rows = retrieval.question_coverage(asked, postings).orderBy("day").collect()
+    assert [(str(r.day), r.questions, r.without_hit) for r in rows] == [("2026-01-01", 3, 2), ("2026-01-02", 1, 0)]
+    assert rows[0].share_without_hit == 2 / 3

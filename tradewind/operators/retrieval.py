@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradewind.functions import float_text, prefix, stable_id, strip_space, tokens
+from tradewind.functions import float_text, prefix, stable_id, strip_space, tokens, utc_date
 from tradewind.functions.json import parse_one_value
 from tradewind.functions.numbers import DECIMAL_TEXT
 from tradewind.operators.ordering import keep_first
@@ -253,6 +253,19 @@ def clean_questions(requests: DataFrame, max_bytes: int = 10000) -> DataFrame:
             .select("request_id", "status", F.when(F.col("status") == "ok", F.col("_q")).alias("question")))
 
 
+def question_coverage(questions: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per day: accepted questions, and how many of them share no word with any document.
+
+    ``questions`` has ``request_id``, ``received_at`` and ``question``.
+    """
+    words = questions.select("request_id", F.explode(F.array_distinct(tokens(F.col("question")))).alias("term"))
+    hit = (words.join(postings.select("term").distinct(), "term", "left_semi")
+           .select("request_id").distinct().withColumn("_hit", F.lit(True)))
+    return (questions.join(hit, "request_id", "left").groupBy(utc_date(F.col("received_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("questions"), F.count_if(F.col("_hit").isNull()).alias("without_hit"))
+            .withColumn("share_without_hit", F.col("without_hit") / F.col("questions")))
+
+
 def render_hit(doc_type: Column, title: Column, category: Column, score: Column, content: Column) -> Column:
     """``[{doc_type}] {title} | category={category} | score={score}\\n{content}``; NULLs print N/A."""
     return F.concat(F.lit("["), F.coalesce(doc_type, F.lit("")), F.lit("] "), F.coalesce(title, F.lit("")),

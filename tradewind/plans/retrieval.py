@@ -119,6 +119,13 @@ def keyword_search(spark: SparkSession, folder: str, top: int = 10) -> DataFrame
     return ops.search(index.postings, index.stats, accepted_questions(spark, folder), top)
 
 
+def question_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of accepted questions per day that the corpus has no word for."""
+    received = read_table(spark, folder, "kb_requests").select("request_id", "received_at")
+    return ops.question_coverage(accepted_questions(spark, folder).join(received, "request_id"),
+                                 write_index(spark, folder).postings)
+
+
 def filtered_keyword_search(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     index = write_index(spark, folder)
     allowed = index.corpus.filter((F.col("doc_type") == "review") & (F.col("score") >= 4))
