@@ -42,12 +42,15 @@ class Encoder:
         self.pieces = {rank: token for token, rank in ranks.items()}
         # Encodings by match, and of the bytes of two adjacent tokens.
         self._of_match = BoundedMemo(self._packed, limit=180_000)
-        self._of_pair = BoundedMemo(lambda pair: self.merge(self.pieces[pair[0]] + self.pieces[pair[1]]))
+        self._of_pair = BoundedMemo(self._merge_pair)
 
     def _packed(self, match: str) -> bytes:
         ids = self.encode_bytes(match.encode("utf-8"))
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _merge_pair(self, pair: tuple[int, int]) -> tuple[int, ...]:
+        return self.merge(self.pieces[pair[0]] + self.pieces[pair[1]])
+
     def merge(self, data: bytes) -> tuple[int, ...]:
         """Encode a short string: merge the lowest-ranked pair, leftmost first, until none is left."""
         if (whole := self.ranks.get(data)) is not None:
@@ -116,33 +119,25 @@ class Encoder:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-# One encoder per Python worker and vocabulary, so that its memo serves all tasks.
-_ENCODERS: dict[str, Encoder] = {}
-
-
 class Codec:
     """Column functions for one rank file.
 
     The file is read once where the job starts; its fixed-size table is sent to
-    the executors, which need no copy of the file.
+    the executors, which need no copy of the file.  A Python worker keeps the
+    encoder, and so its memos, until its tasks no longer use it.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_dir: str | None = None, rank_file: str = RANK_FILE):
         path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], rank_file)
-        ranks = spark.sparkContext.broadcast(read_ranks(path))
-
-        def encoder() -> Encoder:
-            if path not in _ENCODERS:
-                _ENCODERS[path] = Encoder(ranks.value)
-            return _ENCODERS[path]
+        encoder = spark.sparkContext.broadcast(Encoder(read_ranks(path)))
 
         @pandas_udf("binary")
         def encode(texts: pd.Series) -> pd.Series:
-            return texts.map(encoder().encode)
+            return texts.map(encoder.value.encode)
 
         @pandas_udf("binary")
         def decode(ids: pd.Series) -> pd.Series:
-            return ids.map(encoder().decode)
+            return ids.map(encoder.value.decode)
 
         self._encode, self._decode = encode, decode
 

@@ -8,7 +8,6 @@ frequent words of each language, so its size is bounded by ``max_words``.
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -127,21 +126,14 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     return Model([tuple(row) for row in ranked.filter(F.col("rank") <= max_words).select("lang", "word", "n").collect()])
 
 
-# The latest predictor of this Python worker, so that its word scores serve all tasks.
-_PREDICTORS: dict[str, Predictor] = {}
-
-
 def predict_language(model: Model, df: DataFrame, text: Column) -> Column:
     """Struct ``(lang, score)``; ``und`` with score 0 for a null text or one without letters."""
-    shared = df.sparkSession.sparkContext.broadcast(model)
-    key = uuid.uuid4().hex
+    # a Python worker keeps the broadcast predictor, and so its word scores, until its tasks no longer use it
+    shared = df.sparkSession.sparkContext.broadcast(Predictor(model))
 
     @pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        if key not in _PREDICTORS:
-            _PREDICTORS.clear()
-            _PREDICTORS[key] = Predictor(shared.value)
-        return pd.DataFrame(list(map(_PREDICTORS[key].predict, texts)), columns=["lang", "score"])
+        return pd.DataFrame(list(map(shared.value.predict, texts)), columns=["lang", "score"])
 
     # marked so that a filter on the result does not run the prediction a second time
     return predict.asNondeterministic()(F.coalesce(text, F.lit("")))
