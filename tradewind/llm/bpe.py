@@ -21,6 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from tradewind.llm.batches import bound_batches
 from tradewind.llm.splitting import BoundedMemo, matches
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -129,6 +130,7 @@ class Codec:
 
     def __init__(self, spark: SparkSession, tokenizer_dir: str | None = None, rank_file: str = RANK_FILE):
         path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], rank_file)
+        bound_batches(spark)
         encoder = spark.sparkContext.broadcast(Encoder(read_ranks(path)))
 
         @pandas_udf("binary")

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.llm.batches import bound_batches
+
 SIMILARITY = 0.8
 MIN_WORDS = 5
 SAMPLED_STEPS, REPETITIONS = 3, 16
@@ -159,6 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     is searched in blocks of a fixed number of items, so a large one costs more
     passes, not more memory.
     """
+    bound_batches(docs.sparkSession)
     items = benchmark.select("item_id", "text").dropna(subset=["text"])
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))

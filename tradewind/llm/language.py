@@ -18,11 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from tradewind.llm.batches import bound_batches
+
 UNKNOWN = "und"
 MAX_WORDS = 20_000
 NGRAM_SIZES = (4, 3, 2, 1)
 _WORD = regex.compile(r"\p{L}+")
 _CHUNK_CHARS = 1_000_000
+# Word counts that a task holds before it passes them on.
+_HELD_WORDS = 200_000
 
 
 def count_words(text: str) -> Counter:
@@ -33,15 +37,22 @@ def count_words(text: str) -> Counter:
 
 
 def word_counts(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``(lang, word, n)`` over all rows with a text and a language, summed per batch before the shuffle."""
+    """``(lang, word, n)`` over all rows with a text and a language, summed in each task before the shuffle."""
+    def table(totals: dict[str, Counter]) -> pd.DataFrame:
+        return pd.DataFrame([(lang, word, n) for lang, words in totals.items() for word, n in words.items()],
+                            columns=["lang", "word", "n"])
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
-            totals: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(batch["lang"], batch["text"]):
                 totals[lang].update(count_words(text))
-            yield pd.DataFrame([(lang, word, n) for lang, words in totals.items() for word, n in words.items()],
-                               columns=["lang", "word", "n"])
+            if sum(map(len, totals.values())) > _HELD_WORDS:
+                yield table(totals)
+                totals.clear()
+        yield table(totals)
 
+    bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     return (rows.mapInPandas(count, "lang string, word string, n long")
             .groupBy("lang", "word").agg(F.sum("n").alias("n")))

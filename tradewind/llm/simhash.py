@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from tradewind.llm.batches import bound_batches
 from tradewind.llm.components import connected_components
 from tradewind.sources.tables import materialize
 
@@ -224,6 +225,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     link like any other.  Repeated rows stay; rows with a null id get the
     component of their fingerprint.
     """
+    bound_batches(docs.sparkSession)
     prints = materialize(docs.select(F.col(id_col), fingerprint(F.col(text_col), shingle_words).alias("fp")),
                          "fingerprints")
     # copies meet here: one row per fingerprint goes on, with its smallest id
