@@ -66,5 +66,7 @@ def test_columns_on_odd_rows(spark, odd_docs, no_docs, tokenizer_dir):
     codec, count = bpe.Codec(spark, tokenizer_dir), token_counts.token_counter(spark, tokenizer_dir)
     for docs in (odd_docs, no_docs):
         out = docs.select("text", codec.encode(F.col("text")).alias("ids"), count(F.col("text")).alias("n"))
-        for row in out.withColumn("back", codec.decode(F.col("ids"))).collect():
+        out = out.withColumn("back", codec.decode(F.col("ids"))).withColumn("coded", codec.round_trip(F.col("text")))
+        for row in out.collect():
             assert bytes(row.back).decode() == (row.text or "") and row.n == len(row.ids) // 4
+            assert (row.coded.ids, row.coded.decoded) == (row.ids, row.back)

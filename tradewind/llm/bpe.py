@@ -141,12 +141,23 @@ class Codec:
         def decode(ids: pd.Series) -> pd.Series:
             return ids.map(encoder.value.decode)
 
+        @pandas_udf("ids binary, decoded binary")
+        def round_trip(texts: pd.Series) -> pd.DataFrame:
+            ids = texts.map(encoder.value.encode)
+            return pd.DataFrame({"ids": ids, "decoded": ids.map(encoder.value.decode)})
+
         self._encode, self._decode = encode, decode
+        # marked so that reading both fields does not run it twice
+        self._round_trip = round_trip.asNondeterministic()
 
     def encode(self, text: Column) -> Column:
         """Packed token ids (binary, 4 bytes per token, little-endian); a null text has none."""
         return self._encode(F.coalesce(text, F.lit("")))
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct ``(ids, decoded)``: ``encode`` and ``decode`` of its ids in one Python worker instead of two."""
+        return self._round_trip(F.coalesce(text, F.lit("")))
+
     def decode(self, ids: Column) -> Column:
         """The bytes (binary) that packed token ids stand for; null ids give no bytes."""
         return self._decode(F.coalesce(ids, F.lit(b"")))

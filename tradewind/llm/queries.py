@@ -26,10 +26,10 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every text's token ids and of the bytes they decode to."""
     codec = Codec(spark)
-    docs = read_table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    docs = docs.withColumn("decoded", codec.decode(F.col("ids")))
-    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_table(spark, folder, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("coded"))
+    return docs.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("coded.ids", 256).alias("ids_sha256"),
+                       F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def merkle_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
