@@ -4,6 +4,7 @@ import pytest
 
 from tradewind.operators import retrieval_sql as rq
 from tradewind.plans import retrieval
+from tradewind.session import new_run_dir
 from tests.compare import assert_same
 
 CASES = [
@@ -26,3 +27,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_independent_sql(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
+
+
+def test_search_reopens_a_stored_index(spark, sf_dir, duck, monkeypatch):
+    location = retrieval.write_index(spark, sf_dir, new_run_dir(spark, "stored-index")).location
+    monkeypatch.setattr(retrieval, "write_index", None)  # building an index again would fail
+    assert_same(retrieval.keyword_search(spark, sf_dir, index_path=location), duck, rq.KEYWORD_SEARCH_SQL)

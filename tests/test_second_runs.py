@@ -39,6 +39,14 @@ def test_sync_goes_on_with_the_next_batch(spark, folder):
     assert sorted(first) == [1, 2, 3] and second == [1, 2, 3, 4, 5, 6]
 
 
+def test_backlog_drain_goes_on_after_an_earlier_sync(spark, folder):
+    target = f"{folder}/{uuid.uuid4().hex}"
+    logs.sync_insights(spark, folder, target, limit=2)
+    for _ in range(2):
+        assert sorted(r.id for r in logs.drain_insight_backlog(spark, folder, target, limit=3).collect()) == [1, 2, 3, 4, 5, 6]
+    assert spark.read.parquet(f"{target}_acks").count() == 6
+
+
 def test_written_back_results_continue_their_ids(spark, folder):
     target = f"{folder}/written"
     runs = [[r.id for r in logs.write_back_agent_results(spark, folder, NOW, target).orderBy("id").collect()]

@@ -134,8 +134,8 @@ def build_index(corpus: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
 def index_stats(corpus: DataFrame, postings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Per field: documents in the corpus (N) and mean token length over all N."""
     n = corpus.agg(F.count(F.lit(1)).alias("documents"))
-    lengths = (postings.select("field", "id", "field_len").distinct()
-               .groupBy("field").agg(F.sum("field_len").alias("_total")))
+    # a field's length is the sum of its term counts
+    lengths = postings.groupBy("field").agg(F.sum("tf").alias("_total"))
     all_fields = n.select(F.explode(F.array(*[F.lit(f) for f in fields])).alias("field"), "documents")
     return (all_fields.join(lengths, "field", "left")
             .select("field", "documents",

@@ -117,12 +117,13 @@ def drain_insight_backlog(spark: SparkSession, folder: str, target: str | None =
     """Repeat the batch sync until a run finds nothing pending; the target's rows.
 
     The loop runs once per batch (driver-side control only; every batch is a
-    Spark job).
+    Spark job).  Marks are kept beside the target, so a later run takes only
+    what is new.
     """
     run = new_run_dir(spark, "insight-drain")
-    target = target or f"{run}/target"
+    target = (target or f"{run}/target").rstrip("/")
     log = read_table(spark, folder, INSIGHTS)
-    while sync_insight_batch(spark, log, target, f"{run}/acks", f"{run}/staging", limit)[0] > 0:
+    while sync_insight_batch(spark, log, target, f"{target}_acks", f"{run}/staging", limit)[0] > 0:
         pass
     return read_optional(spark, target) or spark.createDataFrame(
         [], "id bigint, created_at timestamp, agent_name string, question string, answer string")

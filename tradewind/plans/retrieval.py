@@ -84,6 +84,17 @@ def write_index(spark: SparkSession, folder: str, target: str | None = None) ->
     return SearchIndex(corpus, postings, spark.read.parquet(f"{target}/field_stats"), target)
 
 
+def open_index(spark: SparkSession, location: str) -> SearchIndex:
+    """The index that ``write_index`` stored at ``location``."""
+    return SearchIndex(*(spark.read.parquet(f"{location}/{part}") for part in ("corpus", "postings", "field_stats")),
+                       location)
+
+
+def _index(spark: SparkSession, folder: str, location: str | None) -> SearchIndex:
+    """The stored index at ``location``, or a new one over the tables of ``folder``."""
+    return open_index(spark, location) if location else write_index(spark, folder)
+
+
 def build_search_corpus(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the corpus to a new table location and return it."""
     target = target or new_run_dir(spark, "search-corpus")
@@ -114,20 +125,22 @@ def accepted_questions(spark: SparkSession, folder: str) -> DataFrame:
     return clean_questions(spark, folder).filter(F.col("status") == "ok").select("request_id", "question")
 
 
-def keyword_search(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
-    index = write_index(spark, folder)
+def keyword_search(spark: SparkSession, folder: str, top: int = 10, index_path: str | None = None) -> DataFrame:
+    """Best documents per accepted question; ``index_path`` searches a stored index instead of building one."""
+    index = _index(spark, folder, index_path)
     return ops.search(index.postings, index.stats, accepted_questions(spark, folder), top)
 
 
-def question_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def question_coverage(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
     """Share of accepted questions per day that the corpus has no word for."""
     received = read_table(spark, folder, "kb_requests").select("request_id", "received_at")
     return ops.question_coverage(accepted_questions(spark, folder).join(received, "request_id"),
-                                 write_index(spark, folder).postings)
+                                 _index(spark, folder, index_path).postings)
 
 
-def filtered_keyword_search(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
-    index = write_index(spark, folder)
+def filtered_keyword_search(spark: SparkSession, folder: str, top: int = 10,
+                            index_path: str | None = None) -> DataFrame:
+    index = _index(spark, folder, index_path)
     allowed = index.corpus.filter((F.col("doc_type") == "review") & (F.col("score") >= 4))
     return ops.search(index.postings, index.stats, accepted_questions(spark, folder), top, allowed=allowed)
 
@@ -138,8 +151,8 @@ def contexts_for(spark: SparkSession, folder: str, index: SearchIndex, top: int
     return ops.format_context(questions, hits, index.corpus)
 
 
-def question_contexts(spark: SparkSession, folder: str) -> DataFrame:
-    return contexts_for(spark, folder, write_index(spark, folder))
+def question_contexts(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
+    return contexts_for(spark, folder, _index(spark, folder, index_path))
 
 
 def enrichment_block(spark: SparkSession, folder: str, acks_path: str | None = None) -> DataFrame:
@@ -148,8 +161,9 @@ def enrichment_block(spark: SparkSession, folder: str, acks_path: str | None = N
     return ops.enrichment_block(pending(read_table(spark, folder, "analytical_results"), "consumed", acks))
 
 
-def grounded_prompts(spark: SparkSession, folder: str, acks_path: str | None = None) -> DataFrame:
-    index = write_index(spark, folder)
+def grounded_prompts(spark: SparkSession, folder: str, acks_path: str | None = None,
+                     index_path: str | None = None) -> DataFrame:
+    index = _index(spark, folder, index_path)
     prompts = ops.build_prompts(accepted_questions(spark, folder), contexts_for(spark, folder, index),
                                 enrichment_block(spark, folder, acks_path))
     return prompts.select("request_id", "system_message", "user_message", "hit_ids")
