@@ -128,6 +128,42 @@ def test_leaks_with_edits_reach_the_target_recall():
     assert found >= 0.9 * 2 * len(items)
 
 
+@pytest.mark.parametrize("length", [100, 300, 1000])
+def test_long_items_are_found_with_all_allowed_edits(length):
+    rng = random.Random(length)
+    words = [f"w{i}" for i in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=length))) for i in range(20)]
+    searcher = decontaminate.Searcher(items)
+    for key, text in items:
+        edited = text.split()
+        for place in rng.sample(range(1, length - 1), length // 5):
+            edited[place] = "other"
+        doc = searcher.encode(" ".join(rng.choices(words, k=40) + edited + rng.choices(words, k=40)))
+        assert list(searcher.leaks([doc])) == [(0, key, 40, length // 5)]
+
+
+def test_leaks_equal_a_comparison_at_every_start():
+    rng = random.Random(2)
+
+    def distance(item, words):
+        row = list(range(len(words) + 1))
+        for i, word in enumerate(item, 1):
+            diagonal, row[0] = row[0], i
+            for j, other in enumerate(words, 1):
+                diagonal, row[j] = row[j], min(diagonal + (word != other), row[j] + 1, row[j - 1] + 1)
+        return min(row)
+
+    for kinds in [4, 8, 30] * 20:
+        words = [f"w{i}" for i in range(kinds)]
+        items = [rng.choices(words, k=rng.randrange(5, 30)) for _ in range(4)]
+        docs = [rng.choices(words, k=rng.randrange(60)) for _ in range(4)]
+        searcher = decontaminate.Searcher([(i, " ".join(item)) for i, item in enumerate(items)])
+        places = {(row, i): min(((distance(item, doc[start:]), start) for start in range(len(doc))), default=(99, 0))
+                  for row, doc in enumerate(docs) for i, item in enumerate(items)}
+        assert sorted(searcher.leaks([searcher.encode(" ".join(doc)) for doc in docs])) == sorted(
+            (row, i, start, edits) for (row, i), (edits, start) in places.items() if edits <= len(items[i]) // 5)
+
+
 def test_edit_distance_to_a_prefix():
     assert decontaminate.edit_distance([1, 2, 3, 4], [1, 2, 9, 3, 4, 7, 7], 2) == 1
     assert decontaminate.edit_distance([1, 2, 3], [4, 5, 6, 7], 1) == 2

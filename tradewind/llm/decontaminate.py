@@ -1,20 +1,20 @@
 """Benchmark items that leaked into documents, with small edits allowed.
 
 An item leaked where a document holds its words within an edit distance of a
-fifth of its length.  The search never compares all windows with all items:
-
-1. A window is worth a look only if enough of its words occur in the benchmark.
-2. A random walk over each such item-sized window (the CGK embedding) maps edit
-   distance to Hamming distance: it reads a word per step and, by a random bit
-   of that word and step, either moves on or reads it again.
-3. Windows that agree with an item at a few sampled steps are candidates.  The
-   sampling is repeated with new walks until the target recall is reached.
-4. The edit distance of every candidate is computed exactly.
+fifth of its length.  Every such place is found, without comparing all places
+with all items:
+
+1. An item that may have ``k`` edits is cut into ``k + 1`` pieces.  An edit
+   touches one piece at most, so every leaked copy holds a piece unchanged.
+2. Places that hold a piece are candidates if enough of the item's words occur
+   around them.
+3. The edit distance at every start around a candidate is computed exactly.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
@@ -28,23 +28,41 @@ from tradewind.llm.batches import bound_batches
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
-SAMPLED_STEPS, REPETITIONS = 3, 16
 BLOCK_ITEMS = 10_000
 _WORD = re.compile(r"\w+")
-# Item lengths are searched in classes that span at most this ratio.
-_CLASS_RATIO = 1.25
+# Longer pieces are looked up by their first words.
+_PIECE_WORDS = 8
+_FILTER_BITS = 20
+_HELD_CANDIDATES = 1 << 18
+# Words around candidates that are compared at once.
+_COMPARED_WORDS = 1 << 20
+
+
+def edit_distances(item: list[int], words: list[int]) -> list[int]:
+    """For every start in ``words``, the fewest word edits that turn ``item`` into a run of words from there.
+
+    Myers' bit-parallel search, from the last word to the first: a bit per word
+    of the item tells where a column of the distance table rises or falls.
+    """
+    places: dict[int, int] = {}
+    for bit, word in enumerate(reversed(item)):
+        places[word] = places.get(word, 0) | 1 << bit
+    full, top = (1 << len(item)) - 1, 1 << len(item) - 1
+    rises, falls, distance, found = full, 0, len(item), []
+    for word in reversed(words):
+        same = places.get(word, 0)
+        diagonal = (((same & rises) + rises) ^ rises) | same
+        up, down = falls | full & ~(diagonal | rises), rises & diagonal
+        distance += bool(up & top) - bool(down & top)
+        up, down, same = up << 1, down << 1, same | falls
+        rises, falls = (down | ~(same | up)) & full, up & same & full
+        found.append(distance)
+    return found[::-1]
 
 
 def edit_distance(item: list[int], window: list[int], limit: int) -> int:
     """Fewest word edits that turn ``item`` into some prefix of ``window``; ``limit + 1`` if more are needed."""
-    row = list(range(len(window) + 1))
-    for i, word in enumerate(item, 1):
-        diagonal, row[0] = row[0], i
-        for j, other in enumerate(window, 1):
-            diagonal, row[j] = row[j], min(diagonal + (word != other), row[j] + 1, row[j - 1] + 1)
-        if min(row) > limit:
-            return limit + 1
-    return min(min(row), limit + 1)
+    return min([len(item), limit + 1, *edit_distances(item, window)[:1]])
 
 
 class Searcher:
@@ -54,101 +72,108 @@ class Searcher:
         split = [(key, _WORD.findall(text.lower())) for key, text in items]
         split = [(key, words) for key, words in split if len(words) >= MIN_WORDS]
         self.vocabulary = {word: i for i, word in enumerate(sorted({w for _, words in split for w in words}), 1)}
-        self.items = sorted(((key, [self.vocabulary[w] for w in words]) for key, words in split),
-                            key=lambda item: len(item[1]))
-        self.limits = [int((1 - similarity) * len(words) + 1e-9) for _, words in self.items]
-        self.longest = max((len(words) + limit for (_, words), limit in zip(self.items, self.limits)), default=0)
-        self.classes: list[range] = []  # runs of items with similar lengths
-        start = 0
-        for i in range(1, len(self.items) + 1):
-            if i == len(self.items) or len(self.items[i][1]) > _CLASS_RATIO * len(self.items[start][1]):
-                self.classes.append(range(start, i))
-                start = i
-        self._prepare(np.random.default_rng(seed))
-
-    def _prepare(self, rng: np.random.Generator) -> None:
-        """Draw the walks and sampled steps, and index every item's sampled words."""
-        self.plans, self.in_class = [], []
-        for members in self.classes:
-            of_class = np.zeros(len(self.vocabulary) + 1, bool)
-            of_class[[word for i in members for word in self.items[i][1]]] = True
-            self.in_class.append(of_class)
-            shortest = len(self.items[members[0]][1])
-            steps = max(1, int(1.6 * shortest))  # a walk reads a new word every second step
-            sequences = np.full((len(members), self.longest + steps + 1), -1, np.int64)
-            for row, i in enumerate(members):
-                sequences[row, :len(self.items[i][1])] = self.items[i][1]
-            starts = np.arange(len(members)) * sequences.shape[1]
-            plans = []
-            for _ in range(REPETITIONS):
-                moves = rng.integers(0, 2, (steps, len(self.vocabulary) + 2), np.int8)  # by step and word
-                sampled = np.sort(rng.choice(steps, min(SAMPLED_STEPS, steps), replace=False))
-                factors = rng.integers(1, 1 << 62, len(sampled), np.int64) * 2 + 1
-                plan = (moves, sampled, factors)
-                keys = self.walk(sequences.ravel(), starts, plan)
-                order = np.argsort(keys, kind="stable")
-                plans.append((plan, keys[order], np.array(members)[order]))
-            self.plans.append(plans)
+        self.items = [(key, [self.vocabulary[w] for w in words]) for key, words in split]
+        self.lengths = np.array([len(words) for _, words in self.items], np.int64)
+        self.limits = np.array([int((1 - similarity) * n + 1e-9) for n in self.lengths], np.int64)
+        # which words an item has, as sorted pairs
+        self.pairs = np.unique(np.concatenate([np.empty(0, np.int64), *(
+            self._pair(i, np.array(words)) for i, (_, words) in enumerate(self.items))]))
+        self.factors = np.random.default_rng(seed).integers(1, 1 << 62, _PIECE_WORDS, np.int64) * 2 + 1
+        self._index_pieces()
+
+    def _pair(self, item: np.ndarray | int, words: np.ndarray) -> np.ndarray:
+        return item * (len(self.vocabulary) + 1) + words
+
+    def _index_pieces(self) -> None:
+        """Per piece length, the sorted keys of all pieces with their item and place in it."""
+        pieces: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        for i, (_, words) in enumerate(self.items):
+            count = int(self.limits[i]) + 1
+            size = min(len(words) // count, _PIECE_WORDS)
+            keys = self._keys(np.array(words), size)
+            pieces[size] += [(int(keys[at]), i, at) for at in (len(words) * piece // count for piece in range(count))]
+        self.pieces = []
+        for size, rows in sorted(pieces.items()):
+            keys, owners, places = np.array(sorted(rows), np.int64).T
+            present = np.zeros(1 << _FILTER_BITS, bool)
+            present[self._slot(keys)] = True
+            self.pieces.append((size, present, keys, owners, places))
+
+    def _keys(self, words: np.ndarray, size: int) -> np.ndarray:
+        """A key of the ``size`` words from each place on."""
+        count = max(0, len(words) - size + 1)
+        keys = np.zeros(count, np.int64)
+        for i in range(size):
+            keys += words[i:i + count] * self.factors[i]
+        return keys
 
     @staticmethod
-    def walk(words: np.ndarray, starts: np.ndarray, plan: tuple) -> np.ndarray:
-        """A key of the words that each walk reads at the sampled steps."""
-        moves, sampled, factors = plan
-        place, keys, sample = starts.copy(), np.zeros(len(starts), np.int64), 0
-        for step in range(sampled[-1] + 1):
-            read = words[place]
-            if step == sampled[sample]:
-                keys += (read + 2) * factors[sample]
-                keys ^= keys >> 29
-                sample += 1
-            place += moves[step, read]
-        return keys
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return keys >> (64 - _FILTER_BITS) & (1 << _FILTER_BITS) - 1
 
     def encode(self, text: str) -> np.ndarray:
         """Benchmark word numbers of a text's words, 0 for other words."""
         words = _WORD.findall(text.lower())
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
 
-    def search(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """Candidate ``(start, item)`` pairs in one word sequence."""
-        padded = np.concatenate([words, np.zeros(2 * self.longest + 2, np.int64)])
-        found: set[tuple[int, int]] = set()
-        for members, of_class, plans in zip(self.classes, self.in_class, self.plans):
-            # a leaked item shares all but the edited words with its window
-            shortest, most_edits = len(self.items[members[0]][1]), self.limits[members[-1]]
-            known = np.concatenate([[0], np.cumsum(of_class[padded], dtype=np.int32)])
-            enough = known[shortest:len(words) + shortest] - known[:len(words)] >= shortest - most_edits
-            starts = np.flatnonzero(enough)
-            for plan, keys, owners in plans if len(starts) else ():
-                window_keys = self.walk(padded, starts, plan)
-                low, high = np.searchsorted(keys, window_keys), np.searchsorted(keys, window_keys, "right")
-                for hit in np.flatnonzero(high > low):
-                    found.update((int(starts[hit]), int(item)) for item in owners[low[hit]:high[hit]])
-        return found
-
-    def verify(self, words: np.ndarray, start: int, item: int) -> int | None:
-        """The exact distance of a candidate, or None beyond the item's limit."""
-        target, limit = self.items[item][1], self.limits[item]
-        window = words[start:start + len(target) + limit].tolist()
-        if len(set(target) - set(window)) > limit:
-            return None
-        distance = edit_distance(target, window, limit)
-        return distance if distance <= limit else None
+    def search(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Candidates in one word sequence: place of an unchanged piece, its item, and the item's start without edits."""
+        for size, present, keys, owners, places in self.pieces:
+            here = self._keys(words, size)
+            hits = np.flatnonzero(present[self._slot(here)])
+            lows, highs = np.searchsorted(keys, here[hits]), np.searchsorted(keys, here[hits], "right")
+            # many items may share a piece, so only so many candidates are made at once
+            parts = np.flatnonzero(np.diff(np.cumsum(highs - lows) // _HELD_CANDIDATES)) + 1
+            for at, low, high in zip(*(np.split(column, parts) for column in (hits, lows, highs))):
+                count = high - low
+                piece = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                at, item = np.repeat(at, count), owners[piece]
+                start = at - places[piece]
+                enough = self._enough_words(words, item, start)
+                yield at[enough], item[enough], start[enough]
+
+    def _enough_words(self, words: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Whether all but the edited words of an item can be around its start."""
+        enough = np.zeros(len(item), bool)
+        order = np.argsort(self.lengths[item], kind="stable")
+        done = 0
+        while done < len(order):
+            # as many as fit if all were as long as the longest of them
+            widths = self.lengths[item[order[done:]]] + 2 * self.limits[item[order[done:]]]
+            part = order[done:done + max(1, int((widths * np.arange(1, len(widths) + 1) <= _COMPARED_WORDS).sum()))]
+            done += len(part)
+            limit, length = self.limits[item[part]], self.lengths[item[part]]
+            span = np.arange((length + 2 * limit).max())
+            place = (start[part] - limit)[:, None] + span
+            inside = (place >= 0) & (place < len(words)) & (span < (length + 2 * limit)[:, None])
+            pairs = self._pair(item[part][:, None], words[place.clip(0, len(words) - 1)])
+            known = self.pairs[np.searchsorted(self.pairs, pairs).clip(0, len(self.pairs) - 1)] == pairs
+            enough[part] = (known & inside).sum(axis=1) >= length - limit
+        return enough
 
     def leaks(self, batch: list[np.ndarray]) -> Iterator[tuple[int, object, int, int]]:
         """``(sequence, item key, first word, distance)``: the closest place of each leaked item in each sequence."""
-        gap = np.zeros(self.longest, np.int64)
-        offsets = np.cumsum([0] + [len(words) + len(gap) for words in batch])
-        joined = np.concatenate([part for words in batch for part in (words, gap)])
+        ends = np.cumsum([len(words) for words in batch])
+        joined = np.concatenate([np.empty(0, np.int64), *batch])
+        at, item, start = np.concatenate([np.empty((3, 0), np.int64), *map(np.stack, self.search(joined))], axis=1)
+        row = np.searchsorted(ends, at, "right")
+        order = np.lexsort((start, item, row))
+        row, item, start = row[order], item[order], start[order]
+        # candidates of one item whose possible starts meet are compared together
+        new = np.ones(len(row), bool)
+        new[1:] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(start) > 2 * self.limits[item[1:]])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(row))[:len(first)] - 1
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for start, item in self.search(joined):
-            row = int(np.searchsorted(offsets, start, "right")) - 1
-            first = start - int(offsets[row])
-            distance = self.verify(batch[row], first, item)
-            if distance is not None:
-                best[row, item] = min(best.get((row, item), (distance, first)), (distance, first))
-        for (row, item), (distance, first) in best.items():
-            yield row, self.items[item][0], first, distance
+        for r, i, low, high in zip(row[first].tolist(), item[first].tolist(), start[first].tolist(), start[last].tolist()):
+            words, limit, offset = self.items[i][1], int(self.limits[i]), int(ends[r]) - len(batch[r])
+            low = max(0, low - offset - limit)
+            distances = edit_distances(words, batch[r][low:high - offset + len(words) + 2 * limit].tolist())
+            if distances and (distance := min(distances)) <= limit:
+                place = distance, low + distances.index(distance)
+                best[r, i] = min(best.get((r, i), place), place)
+        for (r, i), (distance, place) in best.items():
+            yield r, self.items[i][0], place, distance
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
