@@ -59,10 +59,19 @@ def test_near_duplicates_on_odd_rows(odd_docs, no_docs):
     assert parts[4] == (parts[1][0], 1)
     kept = simhash.keep_one_per_group(odd_docs)
     ids = sorted(r.doc_id or 0 for r in kept.collect())
-    assert len(ids) == len(set(ids)) and {0, 1, 2} <= set(ids) and not {3, 4, 7} & set(ids)
+    assert ids.count(5) == 2 and len(ids) == len(set(ids)) + 1  # its two texts differ
+    assert {0, 1, 2} <= set(ids) and not {3, 4, 7} & set(ids)
     assert kept.columns == odd_docs.columns and simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_of_one_id_are_kept_or_dropped_on_their_own(spark):
+    rng = random.Random(4)
+    first, *own = [" ".join(f"w{rng.randrange(900)}" for _ in range(80)) for _ in range(7)]
+    rows = [(1, first), (2, first), *((2, text) for text in own), (2, own[0]), (3, own[1])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(1, first), *((2, text) for text in own)])
+
+
 def test_suffix_order_and_common_prefixes():
     rng = random.Random(1)
     for _ in range(500):

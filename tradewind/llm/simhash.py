@@ -216,6 +216,13 @@ def links(prints: DataFrame, distance: int = 2, crowd: int = 200) -> DataFrame:
     return near.unionByName(_dense_links(hidden, distance))
 
 
+def _components(distinct: DataFrame, distance: int) -> DataFrame:
+    """The rows of ``distinct`` (one per fingerprint ``fp``) with the ``component`` that each belongs to."""
+    parts = materialize(connected_components(links(distinct.select("fp"), distance)), "components")
+    return (distinct.join(parts, distinct.fp == parts.node, "left")
+            .select(*[distinct[name] for name in distinct.columns], F.coalesce("component", "fp").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """``(id, fingerprint, component_id)`` for every row of ``docs``.
@@ -230,9 +237,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          "fingerprints")
     # copies meet here: one row per fingerprint goes on, with its smallest id
     distinct = materialize(prints.groupBy("fp").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
-    parts = materialize(connected_components(links(distinct.select("fp"), distance)), "components")
-    classes = distinct.join(parts, distinct.fp == parts.node, "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
+    classes = _components(distinct, distance)
     lowest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = classes.join(lowest, "component").select("fp", "component_id")
     return prints.join(named, "fp").select(
@@ -242,12 +247,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with only the document of the smallest id of each near-duplicate group.
 
-    Repeated rows of one id keep one row.  Rows with a null id can't be told
-    apart by it and all stay.
+    Different texts of one id are documents of their own; repeated rows keep
+    one row.  Rows with a null id can't be told apart by it and all stay.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, distance=distance)
-    chosen = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
-    copy = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("doc.text")))
-    first = rows.filter("id is not null").join(chosen, "id").withColumn("copy", copy).filter("copy = 1")
+    bound_batches(docs.sparkSession)
+    document = F.when(F.col("doc_id").isNotNull(), F.struct(F.col("doc_id").alias("id"), F.md5("text").alias("digest")))
+    prints = docs.select(document.alias("document"), fingerprint(F.col("text"), shingle_words).alias("fp"))
+    distinct = materialize(prints.groupBy("fp").agg(F.min("document").alias("first")), "distinct-fingerprints")
+    chosen = (_components(distinct, distance).groupBy("component").agg(F.min("first").alias("first"))
+              .filter("first is not null").select("first.id", F.coalesce("first.digest", F.lit("")).alias("digest")))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"),
+                       F.coalesce(F.md5("text"), F.lit("")).alias("digest"))
+    copy = F.row_number().over(Window.partitionBy("id", "digest").orderBy("digest"))
+    first = rows.filter("id is not null").join(chosen, ["id", "digest"]).withColumn("copy", copy).filter("copy = 1")
     return first.select("doc.*").unionByName(docs.filter("doc_id is null"))
