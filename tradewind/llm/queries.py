@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import decontaminate, language, merkle, repeats, secret_scan, sharding, simhash, warc
+from tradewind.llm import (
+    decontaminate, language, merkle, periodic_runs, repeats, secret_scan, sharding, shared_passages, simhash, warc, whitening,
+)
 from tradewind.llm.bpe import Codec
 from tradewind.llm.token_counts import token_counter
 from tradewind.session import new_run_dir
@@ -89,3 +91,34 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, a third of them never trained on."""
     return language.identify_languages(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every usable embedding, one row per component."""
+    rows = whitening.whiten(read_table(spark, folder, "embeddings"), components=32)
+    return rows.select("vec_id", "n", "deviation", "explained", "identity_error",
+                       F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", F.col("place")).alias("explained"), "identity_error")
+
+
+def shared_word_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the 50-word passages that a document with a smaller id holds too."""
+    return shared_passages.remove_shared_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def strongest_runs(docs: DataFrame) -> DataFrame:
+    """Per row of ``doc_id`` and ``text``: its periodic runs, the one that repeats most, and the collapsed text."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(docs.sparkSession, F.col("text")).alias("found"))
+    runs = F.col("found.runs")
+    # the largest number of repeats first, then the smallest start and period
+    ranked = F.transform(runs, lambda r: F.struct((r["length"] / r["period"]).alias("repeats"), (-r["start"]).alias("start"),
+                                                  (-r["period"]).alias("period"), r["length"].alias("length")))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.select("doc_id", F.size(runs).cast("long").alias("n_runs"), F.array_max(ranked).alias("best"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("found.collapsed", 256).alias("collapsed_sha256"))
+    start, period = -F.col("best.start"), -F.col("best.period")
+    return best.select("doc_id", "n_runs", start.alias("start"), F.col("best.length").alias("length"), period.alias("period"),
+                       F.expr("1000 * best.length div -best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
