@@ -7,17 +7,25 @@ the data, local or on shared storage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.session import new_run_dir
 
 
+def _file_system(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and its file system (local, HDFS or object store)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """Whether ``path`` exists on its file system."""
+    hpath, files = _file_system(spark, path)
+    return files.exists(hpath)
 
 
 def read_optional(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
@@ -72,8 +80,25 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a reread, not a recomputation, and
     several readers share one run of the plan.
     """
+    return _write_once(df, f"{new_run_dir(df.sparkSession, label)}/rows")
+
+
+@contextmanager
+def temporary_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``materialize``, but the table is deleted at the end of the ``with`` block.
+
+    Everything derived from it must be written inside the block.
+    """
+    folder = new_run_dir(df.sparkSession, label)
+    try:
+        yield _write_once(df, f"{folder}/rows")
+    finally:
+        hpath, files = _file_system(df.sparkSession, folder)
+        files.delete(hpath, True)
+
+
+def _write_once(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = f"{new_run_dir(spark, label)}/rows"
     before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
