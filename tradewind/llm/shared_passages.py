@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.batches import bound_batches
 from tradewind.llm.difference_cover import IN_COVER, PERIOD
-from tradewind.sources.tables import materialize
+from tradewind.sources.tables import materialize, temporary_table
 
 LENGTH = 50
 _NO_ID = -(1 << 63)
@@ -108,13 +108,14 @@ def shared_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < PERIOD:
         raise ValueError(f"passages need at least {PERIOD} words")
-    anchors = materialize(docs.mapInArrow(_anchors(length), "doc long, tag long, place int, anchor long"), "anchors")
     several = F.min("doc") < F.max("doc")
-    shared = materialize(anchors.groupBy("anchor").agg(several.alias("several")).filter("several").select("anchor"), "shared-anchors")
-    wanted = anchors.join(shared, "anchor").groupBy("doc", "tag").agg(F.collect_list("place").alias("places"))
-    passages = materialize(
-        docs.join(wanted, ["doc", "tag"]).select("doc", "tag", "text", "places")
-        .mapInArrow(_passages(length), "doc long, tag long, start int, high long, low long"), "passages")
+    with temporary_table(docs.mapInArrow(_anchors(length), "doc long, tag long, place int, anchor long"), "anchors") as anchors:
+        shared = materialize(anchors.groupBy("anchor").agg(several.alias("several")).filter("several").select("anchor"),
+                             "shared-anchors")
+        wanted = anchors.join(shared, "anchor").groupBy("doc", "tag").agg(F.collect_list("place").alias("places"))
+        passages = materialize(
+            docs.join(wanted, ["doc", "tag"]).select("doc", "tag", "text", "places")
+            .mapInArrow(_passages(length), "doc long, tag long, start int, high long, low long"), "passages")
     first = materialize(passages.groupBy("high", "low").agg(F.min("doc").alias("first"), several.alias("several"))
                         .filter("several").drop("several"), "first-passages")
     return (passages.join(first, ["high", "low"]).filter("doc > first")
