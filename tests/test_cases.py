@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradewind import schemas
 from tradewind.functions import stable_id
-from tradewind.operators import loading, logs, marts, retrieval, signals
+from tradewind.operators import loading, logs, marts, ranking, retrieval, signals
 from tradewind.operators.ordering import assign_ids
 
 
@@ -95,7 +95,7 @@ def test_bm25_example(spark):
     postings = retrieval.build_index(docs)
     stats = retrieval.index_stats(docs, postings)
     questions = spark.createDataFrame([(1, "Red?")], "request_id long, question string")
-    hits = retrieval.search(postings, stats, questions).collect()
+    hits = ranking.search(postings, stats, questions).collect()
     assert [(h.id, h.relevance, h.rank) for h in hits] == [("d1", 0.902322, 1)]
 
 

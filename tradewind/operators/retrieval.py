@@ -2,9 +2,8 @@
 
 Documents share one schema (``id, content, title, doc_type, category, score,
 source_file``).  The index is a postings table ``(field, term, id, tf,
-field_len)`` plus per-field statistics; search scores every question of a
-table against it with BM25 (k1 = 1.2, b = 0.75) and keeps the top hits per
-question.
+field_len)`` plus per-field statistics; ``ranking.search`` finds the best documents
+for every question of a table in it.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from tradewind.operators.ordering import keep_first
 
 DOC_COLUMNS = ["id", "content", "title", "doc_type", "category", "score", "source_file"]
 FIELDS = ("title", "content")
-K1, B = 1.2, 0.75
 NO_HITS = "No relevant documents found."
 HIT_SEPARATOR = "\n---\n"
 ENRICHMENT_HEADING = "Recent analytical insights"
@@ -143,83 +141,6 @@ def index_stats(corpus: DataFrame, postings: DataFrame, fields: Sequence[str] =
                                F.lit(0.0)).alias("avg_len")))
 
 
-def question_terms(questions: DataFrame, id_col: str = "request_id") -> DataFrame:
-    """Distinct tokens of each question."""
-    return questions.select(id_col, F.explode(F.array_distinct(tokens(F.col("question")))).alias("term"))
-
-
-def term_weights(postings: DataFrame, stats: DataFrame, terms: DataFrame,
-                 allowed: DataFrame | None = None) -> DataFrame:
-    """BM25 weight of each wanted term in each document, summed over the fields.
-
-    ``terms`` holds the wanted terms; document frequencies are taken over
-    the whole corpus, then ``allowed`` (ids) restricts the documents.
-    """
-    wanted = postings.join(terms.select("term").distinct(), "term", "left_semi")
-    df = wanted.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    scored = (wanted.join(df, ["field", "term"]).join(stats, "field")
-              .filter(F.col("avg_len") > 0))
-    if allowed is not None:
-        scored = scored.join(allowed.select("id"), "id", "left_semi")
-    n, d = F.col("documents"), F.col("df")
-    idf = F.log(F.lit(1.0) + (n - d + F.lit(0.5)) / (d + F.lit(0.5)))
-    tf = F.col("tf").cast("double")
-    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("field_len") / F.col("avg_len"))
-    weight = idf * tf * F.lit(K1 + 1) / (tf + norm)
-    return scored.groupBy("id", "term").agg(F.sum(weight).alias("w"))
-
-
-def _top_by(df: DataFrame, keys: list[str], top: int) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col("relevance").desc(), F.col("id").asc())
-    return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-
-
-def search(postings: DataFrame, stats: DataFrame, questions: DataFrame, top: int = 10,
-           allowed: DataFrame | None = None, id_col: str = "request_id") -> DataFrame:
-    """Top ``top`` documents per question by BM25 relevance over title and content.
-
-    Relevance sums, over the distinct question terms, each term's weight in
-    the document; it is rounded to 6 decimals and ties go to the smaller id.
-    ``allowed`` (ids) restricts which documents may be hits without changing
-    the statistics.
-
-    Exact pruning: documents are grouped by their *signature*, the set of
-    question-vocabulary terms they contain.  A question sharing the terms U
-    with a signature scores every document of that class by the sum of its
-    weights over U, so only the class's best ``top`` documents for U can
-    reach the question's top list.  Those candidates are ranked once per
-    (signature, U) and only they meet the questions, instead of every
-    (question, document) pair that shares a term.
-    """
-    terms = question_terms(questions, id_col)
-    weights = term_weights(postings, stats, terms, allowed)
-
-    docs = (weights.groupBy("id")
-            .agg(F.array_sort(F.collect_list(F.struct("term", "w"))).alias("vec"))
-            .withColumn("sig", F.array_join(F.transform("vec", lambda v: v["term"]), " ")))
-    sig_terms = docs.select("sig").distinct().select(
-        "sig", F.explode(F.split("sig", " ")).alias("term"))
-    # the terms a question shares with each signature it touches
-    shared = (terms.join(sig_terms, "term")
-              .groupBy(id_col, "sig").agg(F.array_join(F.array_sort(F.collect_list("term")), " ")
-                                          .alias("shared")))
-    combos = shared.select("sig", "shared").distinct()
-
-    def score(vec: Column, keep: Column) -> Column:
-        picked = F.filter(vec, lambda v: F.array_contains(keep, v["term"]))
-        return F.aggregate(picked, F.lit(0.0), lambda acc, v: acc + v["w"])
-
-    candidates = (docs.join(combos, "sig")
-                  .select("sig", "shared", "id",
-                          score(F.col("vec"), F.split("shared", " ")).alias("_raw"))
-                  .filter(F.col("_raw") > 0)
-                  .withColumn("relevance", F.round("_raw", 6)))
-    best = _top_by(candidates, ["sig", "shared"], top).drop("rank", "_raw")
-    hits = shared.join(best, ["sig", "shared"]).select(id_col, "id", "relevance")
-    return (_top_by(hits, [id_col], top)
-            .select(id_col, F.col("rank").cast("int").alias("rank"), "id", "relevance"))
-
-
 def filter_documents(docs: DataFrame, where: Column, order_by: Sequence[Column], top: int) -> DataFrame:
     """Documents matching ``where``, first ``top`` in ``order_by``: position, id, title."""
     picked = docs.filter(where).orderBy(*order_by).limit(top)
@@ -274,14 +195,37 @@ def render_hit(doc_type: Column, title: Column, category: Column, score: Column,
                     F.lit("\n"), F.coalesce(content, F.lit("")))
 
 
-def format_context(questions: DataFrame, hits: DataFrame, docs: DataFrame,
-                   id_col: str = "request_id") -> DataFrame:
-    """One context text and hit id list per question, hits in rank order.
+def _filter_places(bits: int) -> Column:
+    return F.array(*[F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(bits)) for seed in range(3)])
 
-    Hits are joined to their documents only after the top-k, so the join
-    carries at most ``top`` rows per question.
+
+def _id_filter(rows: DataFrame, bits: int) -> DataFrame:
+    """One row with a Bloom filter over the ids of ``rows``; its size is ``bits``, whatever their number."""
+    places = rows.select(F.explode(_filter_places(bits)).alias("place"))
+    words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("marks"))
+    every = rows.sparkSession.range(bits >> 6).withColumnRenamed("id", "word").join(words, "word", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("word", F.coalesce("marks", F.lit(0)).alias("marks"))))
+    return every.agg(in_order["marks"].alias("filter"))
+
+
+def documents_of(hits: DataFrame, docs: DataFrame, bits: int = 1 << 20) -> DataFrame:
+    """``hits`` with the columns of their documents.
+
+    A Bloom filter of the hit ids drops almost all other documents where they are
+    read, so the join moves hardly any text but that of hits.  With ten ``bits``
+    per hit, one other document in forty passes.
     """
-    rendered = (hits.join(docs, "id")
+    marked = F.forall(_filter_places(bits), lambda place: (
+        F.getbit(F.get("filter", F.shiftright(place, 6).cast("int")), place.bitwiseAND(F.lit(63)).cast("int")) == 1))
+    likely = docs.join(F.broadcast(_id_filter(hits, bits)), marked, "left_semi")
+    return hits.join(likely, "id")
+
+
+def format_context(questions: DataFrame, hits: DataFrame, docs: DataFrame,
+                   id_col: str = "request_id") -> DataFrame:
+    """One context text and hit id list per question, hits in rank order."""
+    rendered = (documents_of(hits, docs)
                 .select(id_col, "rank", "id",
                         render_hit(F.col("doc_type"), F.col("title"), F.col("category"), F.col("score"),
                                    F.col("content")).alias("text")))

@@ -168,3 +168,17 @@ SELECT q.request_id, '{SYSTEM_PROMPT_TEXT}' AS system_message,
     || '## User Question' || {NL} || {NL} || q.question AS user_message,
   x.hit_ids
 FROM questions q JOIN contexts x USING (request_id), block b"""
+
+# The corpus after all uploads: the latest upload of each id replaces its document.
+REFRESHED_CORPUS_CTE = f"""corpus AS (
+  WITH {DOCS_CTE},
+  latest AS (
+    SELECT id, content, title, doc_type, category, score, source_file FROM (
+      SELECT *, row_number() OVER (PARTITION BY id ORDER BY uploaded_at DESC, upload_no DESC) AS rn FROM document_uploads)
+    WHERE rn = 1)
+  SELECT * FROM latest UNION ALL SELECT * FROM corpus WHERE id NOT IN (SELECT id FROM latest))"""
+
+CORPUS_REFRESH_SQL = f"WITH {REFRESHED_CORPUS_CTE}, {INDEX_CTE} SELECT * FROM postings"
+
+SEARCH_STORED_INDEX_SQL = f"""WITH {REFRESHED_CORPUS_CTE}, {INDEX_CTE}, {QUESTIONS_CTE}, {search_cte()}
+SELECT request_id, rank, id, relevance, doc_type, title, category FROM hits JOIN corpus USING (id)"""

@@ -7,16 +7,16 @@ request bodies) and ``analytical_results`` (the results log).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import retrieval as ops
 from tradewind.operators.catalog import with_category
+from tradewind.operators.index_store import SearchIndex, create_index, open_index, refresh_index
 from tradewind.operators.logs import pending
+from tradewind.operators.ranking import search
 from tradewind.session import new_run_dir
-from tradewind.sources.tables import overwrite_table, read_optional, read_table
+from tradewind.sources.tables import materialize, overwrite_table, read_optional, read_table
 
 FILE_FOLDER = "documents"
 
@@ -61,33 +61,9 @@ def corpus_documents(spark: SparkSession, folder: str) -> DataFrame:
                                        _file_batch(spark, folder)])
 
 
-@dataclass
-class SearchIndex:
-    corpus: DataFrame
-    postings: DataFrame
-    stats: DataFrame
-    location: str
-
-
 def write_index(spark: SparkSession, folder: str, target: str | None = None) -> SearchIndex:
-    """Write the corpus, its postings and field statistics under ``target``; read them back.
-
-    Each part is written before the next is built from it, so later jobs read
-    stored tables instead of recomputing the documents.
-    """
-    target = target or new_run_dir(spark, "search-index")
-    overwrite_table(corpus_documents(spark, folder), f"{target}/corpus")
-    corpus = spark.read.parquet(f"{target}/corpus")
-    overwrite_table(ops.build_index(corpus), f"{target}/postings")
-    postings = spark.read.parquet(f"{target}/postings")
-    overwrite_table(ops.index_stats(corpus, postings), f"{target}/field_stats")
-    return SearchIndex(corpus, postings, spark.read.parquet(f"{target}/field_stats"), target)
-
-
-def open_index(spark: SparkSession, location: str) -> SearchIndex:
-    """The index that ``write_index`` stored at ``location``."""
-    return SearchIndex(*(spark.read.parquet(f"{location}/{part}") for part in ("corpus", "postings", "field_stats")),
-                       location)
+    """Write the corpus, its postings and field statistics under ``target`` as a new search index."""
+    return create_index(corpus_documents(spark, folder), target or new_run_dir(spark, "search-index"))
 
 
 def _index(spark: SparkSession, folder: str, location: str | None) -> SearchIndex:
@@ -128,7 +104,7 @@ def accepted_questions(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_search(spark: SparkSession, folder: str, top: int = 10, index_path: str | None = None) -> DataFrame:
     """Best documents per accepted question; ``index_path`` searches a stored index instead of building one."""
     index = _index(spark, folder, index_path)
-    return ops.search(index.postings, index.stats, accepted_questions(spark, folder), top)
+    return search(index.postings, index.stats, accepted_questions(spark, folder), top)
 
 
 def question_coverage(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
@@ -142,12 +118,12 @@ def filtered_keyword_search(spark: SparkSession, folder: str, top: int = 10,
                             index_path: str | None = None) -> DataFrame:
     index = _index(spark, folder, index_path)
     allowed = index.corpus.filter((F.col("doc_type") == "review") & (F.col("score") >= 4))
-    return ops.search(index.postings, index.stats, accepted_questions(spark, folder), top, allowed=allowed)
+    return search(index.postings, index.stats, accepted_questions(spark, folder), top, allowed=allowed)
 
 
 def contexts_for(spark: SparkSession, folder: str, index: SearchIndex, top: int = 10) -> DataFrame:
     questions = accepted_questions(spark, folder)
-    hits = ops.search(index.postings, index.stats, questions, top)
+    hits = search(index.postings, index.stats, questions, top)
     return ops.format_context(questions, hits, index.corpus)
 
 
@@ -167,3 +143,31 @@ def grounded_prompts(spark: SparkSession, folder: str, acks_path: str | None = N
     prompts = ops.build_prompts(accepted_questions(spark, folder), contexts_for(spark, folder, index),
                                 enrichment_block(spark, folder, acks_path))
     return prompts.select("request_id", "system_message", "user_message", "hit_ids")
+
+
+def uploads_newest_first() -> list[Column]:
+    """Later batches first and, within a batch, later uploads."""
+    return [F.col("uploaded_at").desc(), F.col("upload_no").desc()]
+
+
+def refresh_stored_index(spark: SparkSession, folder: str, index_path: str | None = None) -> SearchIndex:
+    """Apply all uploaded documents to the stored index, or to a new one over the tables of ``folder``."""
+    return refresh_index(_index(spark, folder, index_path), read_table(spark, folder, "document_uploads"),
+                         uploads_newest_first())
+
+
+def corpus_refresh(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
+    """Postings of the search index after the uploaded documents were applied to it."""
+    return refresh_stored_index(spark, folder, index_path).postings
+
+
+def search_stored_index(spark: SparkSession, folder: str, top: int = 10, index_path: str | None = None) -> DataFrame:
+    """Best documents per accepted question in the stored, refreshed index, with their type, title and category.
+
+    Reads the index at ``index_path`` as it stands.  Without one, an index is
+    written and refreshed first.
+    """
+    index = open_index(spark, index_path) if index_path else refresh_stored_index(spark, folder)
+    hits = materialize(search(index.postings, index.stats, accepted_questions(spark, folder), top), "hits")
+    found = ops.documents_of(hits, index.corpus.select("id", "doc_type", "title", "category"))
+    return found.select("request_id", "rank", "id", "relevance", "doc_type", "title", "category")
