@@ -289,6 +289,23 @@ def daily_digest(opps: DataFrame, date: str, now: dt.datetime, limit: int = 10,
     return _one_row_join(head, counts, actions)
 
 
+def digest_frame(opps: DataFrame, date: str, now: dt.datetime, limit: int = 10) -> DataFrame:
+    """The digest as JSON text around its list of signals: one row with ``start`` and ``end``."""
+    digest = daily_digest(opps, date, now, limit)
+    total = F.aggregate(F.map_values("signal_counts"), F.lit(0).cast("long"), lambda a, n: a + n)
+    summary = F.struct("total_opportunities", "open", "won", "lost", "total_pipeline_value")
+    head = F.struct("date", F.lit(now.replace(tzinfo=dt.timezone.utc).isoformat()).alias("generated_at"), summary.alias("summary"))
+    report = F.struct(total.alias("total_signals"), F.col("signal_counts").alias("by_type"))
+
+    def opened(value: Column) -> Column:
+        """A JSON object without its closing brace."""
+        return F.regexp_replace(F.to_json(value, {"ignoreNullFields": "false"}), r"\}$", "")
+
+    return digest.select(
+        F.concat(opened(head), F.lit(', "signal_report": '), opened(report), F.lit(', "signals": [')).alias("start"),
+        F.concat(F.lit(']}, "top_actions": '), F.to_json("top_actions", {"ignoreNullFields": "false"}), F.lit("}")).alias("end"))
+
+
 def closing_soon(opps: DataFrame, date: str | dt.date, days: int = 30) -> DataFrame:
     """Open opportunities closing from ``date`` to ``date + days``, both inclusive."""
     start = F.lit(str(date)).cast("date")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradewind.operators import logs as log_ops
 from tradewind.operators import retrieval as ops
 from tradewind.plans.logs import acknowledge
-from tradewind.plans.retrieval import accepted_questions, contexts_for, enrichment_block, write_index
+from tradewind.plans.retrieval import accepted_questions, contexts_for, newest_results, write_index
 from tradewind.session import new_run_dir
 from tradewind.sources.tables import append_table, overwrite_table, read_optional, read_table
 
@@ -25,19 +25,22 @@ AGENT_NAME = "kb-assistant"
 
 def ask_and_log(spark: SparkSession, folder: str, model_fn, model: str, now: dt.datetime | None = None,
                 agent_name: str = AGENT_NAME, log_target: str | None = None,
-                result_acks: str | None = None, system_prompt: str = ops.SYSTEM_PROMPT) -> DataFrame:
+                result_acks: str | None = None, system_prompt: str = ops.SYSTEM_PROMPT,
+                results: DataFrame | None = None) -> DataFrame:
     """Answer every accepted question and append the answers to the insights log.
 
     ``log_target`` receives the appended rows (default: a new folder); the
-    enrichment results' ids go to ``result_acks`` after the append.  Returns
-    the appended rows.
+    enrichment results' ids go to ``result_acks`` after the append.  ``results``
+    is the whole results log, by default the table of ``folder``.  Returns the
+    appended rows.
     """
+    results = read_table(spark, folder, "analytical_results") if results is None else results
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run = new_run_dir(spark, "ask")
     index = write_index(spark, folder, f"{run}/index")
     questions = accepted_questions(spark, folder)
 
-    overwrite_table(enrichment_block(spark, folder, result_acks), f"{run}/enrichment")
+    overwrite_table(newest_results(results, result_acks), f"{run}/enrichment")
     block = spark.read.parquet(f"{run}/enrichment")
     prompts = ops.build_prompts(questions, contexts_for(spark, folder, index), block, system_prompt)
     prompts = prompts.withColumn("_row", F.lit(1)).join(
@@ -54,7 +57,6 @@ def ask_and_log(spark: SparkSession, folder: str, model_fn, model: str, now: dt.
     appended = spark.read.parquet(f"{run}/appended")
     append_table(appended, log_target)
 
-    results = read_table(spark, folder, "analytical_results")
     acknowledge(spark, results, result_acks or f"{run}/result_acks",
                 block.select(F.explode("result_ids").alias("id")), now)
     return appended

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import logs as ops
 from tradewind.operators import loading
+from tradewind.operators.ordering import assign_ids
 from tradewind.plans.retrieval import enrichment_block
 from tradewind.session import new_run_dir
 from tradewind.sources.tables import append_table, materialize, overwrite_table, read_optional, read_table
@@ -112,19 +113,38 @@ def sync_insights(spark: SparkSession, folder: str, target: str | None = None, l
                                                                     "answer string")
 
 
+def copy_backlog(spark: SparkSession, log: DataFrame, target: str, acks_path: str, staging: str,
+                 limit: int = 5000) -> int:
+    """Append all pending insights to ``target`` in batches of ``limit``, oldest first; the rows appended.
+
+    The backlog is put in order once and stored by batch.  Each batch is then
+    appended and acknowledged by itself, so a stopped run repeats at most one.
+    Rows of a batch that was appended but not acknowledged are not appended again.
+    """
+    waiting = ops.pending(log, "synced_to_fabric", read_optional(spark, acks_path)).select(*ops.SYNCED_COLUMNS)
+    ranked = assign_ids(waiting, "created_at", ["id"], id_col="batch", start=0)
+    existing = read_optional(spark, target)
+    there = existing if existing is not None else waiting.limit(0)
+    there = there.select("id").join(waiting.select("id"), "id", "left_semi").distinct().withColumn("there", F.lit(True))
+    backlog = ranked.withColumn("batch", F.floor(F.col("batch") / limit)).join(there, "id", "left")
+    size = overwrite_table(backlog, f"{staging}/backlog", partition_by=["batch"])
+    appended = 0
+    for batch in range(-(-size // limit)):
+        rows = spark.read.schema(backlog.drop("batch").schema).parquet(f"{staging}/backlog/batch={batch}")
+        appended += append_table(rows.filter("there is null").select(*ops.SYNCED_COLUMNS), target)
+        append_table(rows.select("id", F.lit(_utc_now()).cast("timestamp").alias("acked_at")), acks_path)
+    return appended
+
+
 def drain_insight_backlog(spark: SparkSession, folder: str, target: str | None = None,
                           limit: int = 5000) -> DataFrame:
-    """Repeat the batch sync until a run finds nothing pending; the target's rows.
+    """Copy every pending insight to the target, batch by batch; the target's rows.
 
-    The loop runs once per batch (driver-side control only; every batch is a
-    Spark job).  Marks are kept beside the target, so a later run takes only
-    what is new.
+    Marks are kept beside the target, so a later run takes only what is new.
     """
     run = new_run_dir(spark, "insight-drain")
     target = (target or f"{run}/target").rstrip("/")
-    log = read_table(spark, folder, INSIGHTS)
-    while sync_insight_batch(spark, log, target, f"{target}_acks", f"{run}/staging", limit)[0] > 0:
-        pass
+    copy_backlog(spark, read_table(spark, folder, INSIGHTS), target, f"{target}_acks", f"{run}/staging", limit)
     return read_optional(spark, target) or spark.createDataFrame(
         [], "id bigint, created_at timestamp, agent_name string, question string, answer string")
 
@@ -136,6 +156,7 @@ def sync_order_snapshots(spark: SparkSession, folder: str, tables: Sequence[str]
                          target: str | None = None) -> DataFrame:
     """Replace each order table in ``target`` and sync one insight batch; status per table.
 
+    Names other than ``SNAPSHOT_TABLES`` are skipped.
     A source without rows leaves its target alone (status ``empty``); a
     failing table reports ``error`` and the others still run.
     """
@@ -156,7 +177,7 @@ def sync_order_snapshots(spark: SparkSession, folder: str, tables: Sequence[str]
         return written, written
 
     report = []
-    for name in tables:
+    for name in (name for name in tables if name in SNAPSHOT_TABLES):
         try:
             found, written = sync(name)
             report.append((name, "success" if found else "empty", written))
@@ -170,6 +191,12 @@ def result_records(spark: SparkSession, folder: str) -> DataFrame:
     return ops.result_records(read_table(spark, folder, EXCHANGES))
 
 
+def whole_log(spark: SparkSession, folder: str, name: str, appended: str) -> DataFrame:
+    """A log table with the rows that jobs have appended to the folder ``appended``."""
+    log, more = read_table(spark, folder, name), read_optional(spark, appended)
+    return log if more is None else log.unionByName(more)
+
+
 def write_back_agent_results(spark: SparkSession, folder: str, now: dt.datetime | None = None,
                              log_target: str | None = None) -> DataFrame:
     """Append shaped agent replies to the results log as pending results; the appended rows.

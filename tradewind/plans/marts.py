@@ -9,7 +9,8 @@ from tradewind.functions import parse_int
 from tradewind.operators import marts
 from tradewind.operators.catalog import translate_categories as translate
 from tradewind.operators.ordering import keep_last
-from tradewind.plans.orders import typed_order_tables
+from tradewind.plans.order_store import OrderStore
+from tradewind.plans.orders import OrderTables, typed_order_tables
 from tradewind.session import new_run_dir
 from tradewind.sources.tables import overwrite_table, read_table
 
@@ -89,29 +90,31 @@ def review_score_by_category(spark: SparkSession, folder: str) -> DataFrame:
         translate_categories(spark, folder))
 
 
-def build_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six marts; the agent mart only when the insights log exists."""
-    typed = typed_order_tables(spark, folder, with_ids=False)
-    items = typed.items.withColumn("id", F.col("line_no"))
+def build_marts(typed: OrderTables, insights: DataFrame | None) -> dict[str, DataFrame]:
+    """The six marts; the agent mart only when there is an insights log."""
     out = {
-        "sales_summary": marts.sales_summary(marts.order_revenue(typed.orders, items)),
+        "sales_summary": marts.sales_summary(marts.order_revenue(typed.orders, typed.items)),
         "delivery_performance": marts.delivery_performance(marts.delivery_facts(typed.orders)),
         "payment_analysis": marts.payment_analysis(typed.payments),
         "top_sellers": marts.top_sellers(typed.items),
         "top_products": marts.top_products(typed.items),
     }
-    insights = read_table(spark, folder, "agent_insights", optional=True)
     if insights is not None:
         out["agent_interaction_stats"] = marts.agent_interaction_stats(insights)
     return out
 
 
-def write_marts(spark: SparkSession, folder: str, target: str) -> DataFrame:
+def write_marts(typed: OrderTables, insights: DataFrame | None, target: str) -> dict[str, int]:
     """Rebuild every mart into ``{target}/{mart}``, replacing it; rows written per mart."""
-    counts = [(name, overwrite_table(df, f"{target}/{name}"))
-              for name, df in build_marts(spark, folder).items()]
-    return spark.createDataFrame(counts, "mart_name string, row_count bigint")
+    return {name: overwrite_table(df, f"{target}/{name}") for name, df in build_marts(typed, insights).items()}
 
 
 def refresh_marts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    return write_marts(spark, folder, target or new_run_dir(spark, "marts"))
+    """Load the order tables once, then rebuild all marts from the loaded tables."""
+    target = target or new_run_dir(spark, "marts")
+    store = OrderStore(spark, f"{target}/order_tables")
+    typed = typed_order_tables(spark, folder, with_ids=False)
+    store.replace({"orders": typed.orders, "order_items": typed.items.withColumn("id", F.col("line_no")),
+                   "order_payments": typed.payments})
+    counts = write_marts(store.tables(), read_table(spark, folder, "agent_insights", optional=True), target)
+    return spark.createDataFrame(list(counts.items()), "mart_name string, row_count bigint")

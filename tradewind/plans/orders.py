@@ -6,6 +6,7 @@ as exported (every value text, ``line_no`` giving the file order).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tradewind import schemas
 from tradewind.sources.files import write_csv
 from tradewind.sources.tables import overwrite_table, read_table
 
+LOG = logging.getLogger(__name__)
 RAW_ORDERS, RAW_ITEMS, RAW_PAYMENTS = "shop_orders", "order_lines", "order_payments"
 TYPED_NAMES = ("orders", "order_items", "order_payments")
 
@@ -44,16 +46,23 @@ def typed_order_tables(spark: SparkSession, folder: str, with_ids: bool = True)
                        loading.type_order_payments(raw.payments))
 
 
-def load_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return loading.load_orders(read_table(spark, folder, RAW_ORDERS))
+def _load(typed: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Write a typed table to ``target``, by default a new folder, and read it back."""
+    path = target or f"{new_run_dir(typed.sparkSession, name)}/{name}"
+    LOG.info("%d rows written to %s", overwrite_table(typed, path), path)
+    return typed.sparkSession.read.schema(typed.schema).parquet(path)
 
 
-def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return loading.load_order_items(read_table(spark, folder, RAW_ITEMS))
+def load_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _load(loading.load_orders(read_table(spark, folder, RAW_ORDERS)), "orders", target)
 
 
-def load_order_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return loading.load_order_payments(read_table(spark, folder, RAW_PAYMENTS))
+def load_order_items(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _load(loading.load_order_items(read_table(spark, folder, RAW_ITEMS)), "order_items", target)
+
+
+def load_order_payments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _load(loading.load_order_payments(read_table(spark, folder, RAW_PAYMENTS)), "order_payments", target)
 
 
 def order_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:

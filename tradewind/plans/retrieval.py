@@ -131,10 +131,14 @@ def question_contexts(spark: SparkSession, folder: str, index_path: str | None =
     return contexts_for(spark, folder, _index(spark, folder, index_path))
 
 
-def enrichment_block(spark: SparkSession, folder: str, acks_path: str | None = None) -> DataFrame:
+def newest_results(results: DataFrame, acks_path: str | None = None) -> DataFrame:
     """The newest results that are pending: not consumed, and not acknowledged at ``acks_path``."""
-    acks = read_optional(spark, acks_path) if acks_path else None
-    return ops.enrichment_block(pending(read_table(spark, folder, "analytical_results"), "consumed", acks))
+    acks = read_optional(results.sparkSession, acks_path) if acks_path else None
+    return ops.enrichment_block(pending(results, "consumed", acks))
+
+
+def enrichment_block(spark: SparkSession, folder: str, acks_path: str | None = None) -> DataFrame:
+    return newest_results(read_table(spark, folder, "analytical_results"), acks_path)
 
 
 def grounded_prompts(spark: SparkSession, folder: str, acks_path: str | None = None,

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.operators import signals as ops
-from tradewind.operators.ordering import keep_last
+from tradewind.operators.ordering import assign_ids, keep_last
 from tradewind.session import new_run_dir
+from tradewind.sources.json_documents import json_values, read_object, write_object
 from tradewind.sources.tables import overwrite_table, read_table
 
 DIGEST_DATE = "2026-01-15"
@@ -98,6 +99,17 @@ def daily_digest(spark: SparkSession, folder: str, date: str = DIGEST_DATE,
     return digest
 
 
+def daily_digest_json(spark: SparkSession, folder: str, date: str = DIGEST_DATE,
+                      now: dt.datetime = dt.datetime(2026, 1, 15, 9), target: str | None = None) -> DataFrame:
+    """Write the complete digest, with every signal, as one JSON object; list the values read back from it."""
+    path = f"{target or new_run_dir(spark, 'digest-json')}/digest"
+    opps = flatten_opportunities(spark, folder)
+    signals = assign_ids(ops.classify_opportunities(opps), "ord", ["source", "summary"], id_col="place")
+    entry = F.to_json(F.struct("type", "source", "summary", "confidence"), {"ignoreNullFields": "false"})
+    write_object(ops.digest_frame(opps, date, now), signals.select("place", entry.alias("json")), path)
+    return json_values(read_object(spark, path, "signal_report.signals"))
+
+
 def kept_reviews(raw_reviews: DataFrame) -> DataFrame:
     """Reviews with a message (not empty, not exactly 'No comment'), latest row per (review, order)."""
     msg = F.col("review_comment_message")

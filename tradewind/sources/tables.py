@@ -115,8 +115,21 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return int(seen.get["n"])
 
 
-def overwrite_catalog_table(df: DataFrame, name: str, fmt: str = "parquet") -> int:
-    """Replace catalog table ``name`` with ``df`` and return the rows written."""
+def overwrite_catalog_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None,
+                            bucket_by: str | None = None) -> int:
+    """Replace catalog table ``name`` with ``df`` and return the rows written.
+
+    Tables bucketed by one column join on it without a shuffle.  ``path`` puts the
+    files there instead of in the warehouse.
+    """
     seen = Observation("rows_written")
-    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").format(fmt).saveAsTable(name)
+    df = df.observe(seen, F.count(F.lit(1)).alias("n"))
+    if bucket_by:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer = df.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+    else:
+        writer = df.write
+    if path:
+        writer = writer.option("path", path)
+    writer.mode("overwrite").format(fmt).saveAsTable(name)
     return int(seen.get["n"])
