@@ -113,20 +113,14 @@ def upsert_documents(existing: DataFrame | None, batches: Sequence[DataFrame]) -
 def build_index(corpus: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Postings ``(field, term, id, tf, field_len)`` for every non-empty field.
 
-    Each document is tokenised in its own task; the per-(field, term, id)
-    counts are finished by the map-side partial aggregation, so the shuffle
-    carries postings, not token occurrences.
+    Texts are dealt out by document before they are cut into words, so a
+    document's words are counted where they are and no postings are shuffled.
     """
-    per_field = None
-    for field in fields:
-        part = corpus.select("id", F.lit(field).alias("field"), tokens(F.col(field)).alias("_tokens"))
-        per_field = part if per_field is None else per_field.unionByName(part)
-    exploded = (per_field.withColumn("field_len", F.size("_tokens"))
-                .filter(F.col("field_len") > 0)
-                .select("field", "id", "field_len", F.explode("_tokens").alias("term")))
-    return (exploded.groupBy("field", "term", "id", "field_len").agg(F.count(F.lit(1)).alias("tf"))
-            .select("field", "term", "id", F.col("tf").cast("int").alias("tf"),
-                    F.col("field_len").cast("int").alias("field_len")))
+    texts = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), tokens(F.col(f)).alias("words")) for f in fields]))
+    per_field = corpus.select("id", *fields).repartition("id").select("id", texts.alias("text"))
+    words = per_field.select("id", "text.field", F.size("text.words").alias("field_len"), F.explode("text.words").alias("term"))
+    return (words.groupBy("field", "term", "id", "field_len").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+            .select("field", "term", "id", "tf", "field_len"))
 
 
 def index_stats(corpus: DataFrame, postings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:

@@ -97,15 +97,21 @@ def temporary_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
         files.delete(hpath, True)
 
 
-def _write_once(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
+@contextmanager
+def removing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that run in the ``with`` block leave no shuffle files behind."""
     before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+
+
+def _write_once(df: DataFrame, path: str) -> DataFrame:
+    with removing_shuffles(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
