@@ -21,6 +21,7 @@ CASES = [
     (retrieval.question_contexts, rq.QUESTION_CONTEXTS_SQL),
     (retrieval.enrichment_block, rq.ENRICHMENT_BLOCK_SQL),
     (retrieval.grounded_prompts, rq.GROUNDED_PROMPTS_SQL),
+    (retrieval.outdated_answers, rq.OUTDATED_ANSWERS_SQL),
     (retrieval.corpus_refresh, rq.CORPUS_REFRESH_SQL),
     (retrieval.search_stored_index, rq.SEARCH_STORED_INDEX_SQL),
 ]

@@ -182,3 +182,20 @@ CORPUS_REFRESH_SQL = f"WITH {REFRESHED_CORPUS_CTE}, {INDEX_CTE} SELECT * FROM po
 
 SEARCH_STORED_INDEX_SQL = f"""WITH {REFRESHED_CORPUS_CTE}, {INDEX_CTE}, {QUESTIONS_CTE}, {search_cte()}
 SELECT request_id, rank, id, relevance, doc_type, title, category FROM hits JOIN corpus USING (id)"""
+
+OUTDATED_ANSWERS_SQL = f"""WITH {DOCS_CTE},
+versions AS (
+  SELECT id, TIMESTAMPTZ '1900-01-01' AS moment, 0 AS place, title, content FROM corpus
+  UNION ALL SELECT id, uploaded_at, upload_no, title, content FROM document_uploads),
+now_texts AS (SELECT id, arg_max(struct_pack(t := title, c := content), row(moment, place)) AS text FROM versions GROUP BY id),
+cited AS (SELECT DISTINCT id AS answer, agent_name, created_at, unnest(source_docs) AS doc FROM agent_insights),
+then_texts AS (
+  SELECT answer, doc, arg_max(struct_pack(t := title, c := content), row(moment, place)) AS text
+  FROM cited JOIN versions ON versions.id = cited.doc AND moment <= created_at GROUP BY answer, doc),
+states AS (
+  SELECT c.answer, c.agent_name, n.id IS NULL AS missing,
+         n.id IS NOT NULL AND (t.doc IS NULL OR t.text.t IS DISTINCT FROM n.text.t OR t.text.c IS DISTINCT FROM n.text.c) AS changed
+  FROM cited c LEFT JOIN now_texts n ON n.id = c.doc LEFT JOIN then_texts t ON t.answer = c.answer AND t.doc = c.doc
+  WHERE c.doc IS NOT NULL)
+SELECT answer AS id, agent_name, count(*) AS cited, count(*) FILTER (changed) AS changed, count(*) FILTER (missing) AS missing
+FROM states GROUP BY answer, agent_name HAVING count(*) FILTER (changed OR missing) > 0"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import retrieval as ops
 from tradewind.operators.catalog import with_category
+from tradewind.operators.citations import outdated_answers as find_outdated
 from tradewind.operators.index_store import SearchIndex, create_index, open_index, refresh_index
 from tradewind.operators.logs import pending
 from tradewind.operators.ranking import search
@@ -175,3 +176,12 @@ def search_stored_index(spark: SparkSession, folder: str, top: int = 10, index_p
     hits = materialize(search(index.postings, index.stats, accepted_questions(spark, folder), top), "hits")
     found = ops.documents_of(hits, index.corpus.select("id", "doc_type", "title", "category"))
     return found.select("request_id", "rank", "id", "relevance", "doc_type", "title", "category")
+
+
+def outdated_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged answers whose cited documents were changed by later uploads, or are missing."""
+    uploads = read_table(spark, folder, "document_uploads").select(
+        "id", F.col("uploaded_at").alias("since"), F.col("upload_no").cast("long").alias("place"), "title", "content")
+    first = corpus_documents(spark, folder).select(
+        "id", F.lit(None).cast(uploads.schema["since"].dataType).alias("since"), F.lit(0).cast("long").alias("place"), "title", "content")
+    return find_outdated(read_table(spark, folder, "agent_insights"), first.unionByName(uploads))
