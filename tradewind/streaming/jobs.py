@@ -78,8 +78,9 @@ def live_sales_summary(spark: SparkSession, source: str, orders: DataFrame, targ
     """Maintain the daily revenue summary while raw item rows arrive.
 
     Items are typed per row and joined to the static typed ``orders``; the
-    per-(date, status) sums and counts live in the checkpointed state store,
-    and each micro-batch rewrites the summary table from that state.
+    per-(date, status) sums and counts live in the checkpointed state store.
+    Each micro-batch writes a whole new summary below ``target`` and publishes
+    it when it is complete; ``read_sales_summary`` reads the latest one.
     """
     items = loading.type_order_items(read_arrivals(spark, source, schemas.RAW_ORDER_LINES,
                                                    max_files_per_trigger))
@@ -94,12 +95,21 @@ def live_sales_summary(spark: SparkSession, source: str, orders: DataFrame, targ
             F.col("_price").cast("double").alias("total_revenue"),
             F.col("_freight").cast("double").alias("total_freight"),
             F.try_divide(F.col("_price").cast("double"), F.col("_priced")).alias("avg_item_price"))
-        summary.write.mode("overwrite").parquet(target)
+        summary.write.mode("overwrite").parquet(f"{target}/summaries/{BATCH_COL}={batch_id}")
+        # a single row in a single file: readers see it whole or not at all
+        published = batch.sparkSession.range(batch_id, batch_id + 1, numPartitions=1).withColumnRenamed("id", BATCH_COL)
+        published.write.mode("append").parquet(f"{target}/published")
 
     writer = state.writeStream.outputMode("complete").foreachBatch(process)
     return _start(writer, checkpoint, available_now)
 
 
+def read_sales_summary(spark: SparkSession, target: str) -> DataFrame:
+    """The latest complete summary that ``live_sales_summary`` published; later batches don't change it."""
+    latest = spark.read.parquet(f"{target}/published").agg(F.max(BATCH_COL)).first()[0]
+    return spark.read.parquet(f"{target}/summaries/{BATCH_COL}={latest}")
+
+
 def upsert_review_documents(spark: SparkSession, source: str, versions: str, checkpoint: str,
                             available_now: bool = True,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
