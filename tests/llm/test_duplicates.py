@@ -72,6 +72,12 @@ def test_texts_of_one_id_are_kept_or_dropped_on_their_own(spark):
     assert sorted(map(tuple, kept.collect())) == sorted([(1, first), *((2, text) for text in own)])
 
 
+def test_copies_without_an_id_keep_one(spark):
+    rows = [(None, "one two three four")] * 5 + [(None, "a b c d e"), (9, "a b c d e"), (None, None), (None, "")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "one two three four"), (9, "a b c d e")]
+
+
 def test_suffix_order_and_common_prefixes():
     rng = random.Random(1)
     for _ in range(500):

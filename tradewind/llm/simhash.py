@@ -248,16 +248,17 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int =
     """``docs`` with only the document of the smallest id of each near-duplicate group.
 
     Different texts of one id are documents of their own; repeated rows keep
-    one row.  Rows with a null id can't be told apart by it and all stay.
+    one row.  A document with a null id stays only if no other of its group has
+    an id; of several such documents one stays.
     """
     bound_batches(docs.sparkSession)
-    document = F.when(F.col("doc_id").isNotNull(), F.struct(F.col("doc_id").alias("id"), F.md5("text").alias("digest")))
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                        F.coalesce(F.md5("text"), F.lit("")).alias("digest"))
     prints = docs.select(document.alias("document"), fingerprint(F.col("text"), shingle_words).alias("fp"))
     distinct = materialize(prints.groupBy("fp").agg(F.min("document").alias("first")), "distinct-fingerprints")
     chosen = (_components(distinct, distance).groupBy("component").agg(F.min("first").alias("first"))
-              .filter("first is not null").select("first.id", F.coalesce("first.digest", F.lit("")).alias("digest")))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"),
-                       F.coalesce(F.md5("text"), F.lit("")).alias("digest"))
-    copy = F.row_number().over(Window.partitionBy("id", "digest").orderBy("digest"))
-    first = rows.filter("id is not null").join(chosen, ["id", "digest"]).withColumn("copy", copy).filter("copy = 1")
-    return first.select("doc.*").unionByName(docs.filter("doc_id is null"))
+              .select(F.col("first.id").alias("kept_id"), F.col("first.digest").alias("kept_digest")))
+    rows = docs.select(F.struct("*").alias("doc"), document.alias("document"))
+    same = F.col("document.id").eqNullSafe(F.col("kept_id")) & (F.col("document.digest") == F.col("kept_digest"))
+    copy = F.row_number().over(Window.partitionBy("kept_id", "kept_digest").orderBy("kept_digest"))
+    return rows.join(chosen, same).withColumn("copy", copy).filter("copy = 1").select("doc.*")
