@@ -256,9 +256,15 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int =
                         F.coalesce(F.md5("text"), F.lit("")).alias("digest"))
     prints = docs.select(document.alias("document"), fingerprint(F.col("text"), shingle_words).alias("fp"))
     distinct = materialize(prints.groupBy("fp").agg(F.min("document").alias("first")), "distinct-fingerprints")
-    chosen = (_components(distinct, distance).groupBy("component").agg(F.min("first").alias("first"))
-              .select(F.col("first.id").alias("kept_id"), F.col("first.digest").alias("kept_digest")))
-    rows = docs.select(F.struct("*").alias("doc"), document.alias("document"))
-    same = F.col("document.id").eqNullSafe(F.col("kept_id")) & (F.col("document.digest") == F.col("kept_digest"))
-    copy = F.row_number().over(Window.partitionBy("kept_id", "kept_digest").orderBy("kept_digest"))
-    return rows.join(chosen, same).withColumn("copy", copy).filter("copy = 1").select("doc.*")
+    chosen = (_components(distinct, distance).groupBy("component").agg(F.min("first").alias("document"))
+              .select(*_document_key("document")))
+    rows = docs.select(F.struct("*").alias("doc"), document.alias("document")).select("doc", *_document_key("document"))
+    # the join and the window share one shuffle of the texts
+    copy = F.row_number().over(Window.partitionBy("key", "digest").orderBy("digest"))
+    return rows.join(chosen, ["key", "digest"]).withColumn("copy", copy).filter("copy = 1").select("doc.*")
+
+
+def _document_key(document: str) -> list[Column]:
+    """Join columns that are never null; no id reads as an empty text."""
+    return [F.coalesce(F.col(f"{document}.id").cast("string"), F.lit("")).alias("key"),
+            F.coalesce(F.col(f"{document}.digest"), F.lit("")).alias("digest")]
