@@ -143,7 +143,7 @@ def test_leaks_with_edits_reach_the_target_recall():
     assert found >= 0.9 * 2 * len(items)
 
 
-@pytest.mark.parametrize("length", [100, 300, 1000])
+@pytest.mark.parametrize("length", [15, 100, 300, 1000])
 def test_long_items_are_found_with_all_allowed_edits(length):
     rng = random.Random(length)
     words = [f"w{i}" for i in range(3000)]
@@ -157,6 +157,12 @@ def test_long_items_are_found_with_all_allowed_edits(length):
         assert list(searcher.leaks([doc])) == [(0, key, 40, length // 5)]
 
 
+def test_short_items_are_found_as_exact_phrases():
+    searcher = decontaminate.Searcher([(1, "one two three four"), (2, "four five"), (3, "!")])
+    docs = [searcher.encode(text) for text in ("so One, two: three four five", "one two four", "", "three four")]
+    assert sorted(searcher.leaks(docs)) == [(0, 1, 1, 0), (0, 2, 4, 0)]
+
+
 def test_leaks_equal_a_comparison_at_every_start():
     rng = random.Random(2)
 
@@ -190,6 +196,6 @@ def test_leaks_on_odd_rows(spark, odd_docs, no_docs):
     story = spark.createDataFrame([(1, "so: alpha beta epsilon kappa rho tau!"), (2, None), (3, "uno")],
                                   "doc_id long, text string")
     assert [(r.doc_id, r.item_id, r.first_word, r.distance) for r in decontaminate.find_leaks(story, items).collect()] \
-        == [(1, 1, 1, 0)]
+        == [(1, 1, 1, 0), (3, 3, 0, 0)]
     assert decontaminate.find_leaks(no_docs, items).count() == 0
     assert decontaminate.find_leaks(odd_docs, items.limit(0)).count() == 0

@@ -1,20 +1,24 @@
 """Benchmark items that leaked into documents, with small edits allowed.
 
 An item leaked where a document holds its words within an edit distance of a
-fifth of its length.  Every such place is found, without comparing all places
-with all items:
-
-1. An item that may have ``k`` edits is cut into ``k + 1`` pieces.  An edit
-   touches one piece at most, so every leaked copy holds a piece unchanged.
-2. Places that hold a piece are candidates if enough of the item's words occur
-   around them.
-3. The edit distance at every start around a candidate is computed exactly.
+fifth of its length.  The search never compares all places with all items:
+
+1. A random walk (the CGK embedding) maps edit distance to Hamming distance: it
+   reads a word per step and, by a random bit of that word and step, either moves
+   on or reads it again, so two walks meet again after an edit.
+2. Places whose walk reads the same words as an item's at a few sampled steps are
+   candidates.  Each repetition draws new bits and starts the walk at another
+   place of the item, so its chance doesn't fall with the item's length.
+   ``REPETITIONS`` of them reach the target recall.
+3. Item-sized windows around candidates must hold enough of the item's words.
+4. The edit distance at every start around a candidate is computed exactly.
+
+Items too short for a walk allow no edits and are found as exact phrases.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
@@ -27,11 +31,11 @@ from pyspark.sql import functions as F
 from tradewind.llm.batches import bound_batches
 
 SIMILARITY = 0.8
-MIN_WORDS = 5
+# At 24 repetitions over 95 % of items are found at any length, with all allowed edits.
+REPETITIONS = 24
+WALK_STEPS, SAMPLED_STEPS = 5, 3
 BLOCK_ITEMS = 10_000
 _WORD = re.compile(r"\w+")
-# Longer pieces are looked up by their first words.
-_PIECE_WORDS = 8
 _FILTER_BITS = 20
 _HELD_CANDIDATES = 1 << 18
 # Words around candidates that are compared at once.
@@ -70,7 +74,7 @@ class Searcher:
 
     def __init__(self, items: list[tuple[object, str]], similarity: float = SIMILARITY, seed: int = 7):
         split = [(key, _WORD.findall(text.lower())) for key, text in items]
-        split = [(key, words) for key, words in split if len(words) >= MIN_WORDS]
+        split = [(key, words) for key, words in split if words]
         self.vocabulary = {word: i for i, word in enumerate(sorted({w for _, words in split for w in words}), 1)}
         self.items = [(key, [self.vocabulary[w] for w in words]) for key, words in split]
         self.lengths = np.array([len(words) for _, words in self.items], np.int64)
@@ -78,34 +82,55 @@ class Searcher:
         # which words an item has, as sorted pairs
         self.pairs = np.unique(np.concatenate([np.empty(0, np.int64), *(
             self._pair(i, np.array(words)) for i, (_, words) in enumerate(self.items))]))
-        self.factors = np.random.default_rng(seed).integers(1, 1 << 62, _PIECE_WORDS, np.int64) * 2 + 1
-        self._index_pieces()
+        self._index_items(np.random.default_rng(seed))
 
     def _pair(self, item: np.ndarray | int, words: np.ndarray) -> np.ndarray:
         return item * (len(self.vocabulary) + 1) + words
 
-    def _index_pieces(self) -> None:
-        """Per piece length, the sorted keys of all pieces with their item and place in it."""
-        pieces: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-        for i, (_, words) in enumerate(self.items):
-            count = int(self.limits[i]) + 1
-            size = min(len(words) // count, _PIECE_WORDS)
-            keys = self._keys(np.array(words), size)
-            pieces[size] += [(int(keys[at]), i, at) for at in (len(words) * piece // count for piece in range(count))]
-        self.pieces = []
-        for size, rows in sorted(pieces.items()):
-            keys, owners, places = np.array(sorted(rows), np.int64).T
+    def _index_items(self, rng: np.random.Generator) -> None:
+        """Per walk, the sorted keys of all items, each with its item and the place in it where the walk starts."""
+        words = np.concatenate([np.empty(0, np.int64), *(np.array(words) for _, words in self.items)])
+        owners = np.repeat(np.arange(len(self.items)), self.lengths)
+        ends = np.cumsum(self.lengths)
+        self.walks = []
+        phrases = [(np.ones((n, len(self.vocabulary) + 1), np.int8), range(n)) for n in range(1, WALK_STEPS)]
+        repetitions = [(rng.integers(0, 2, (WALK_STEPS, len(self.vocabulary) + 1), np.int8),
+                        [0, *sorted(rng.choice(range(1, WALK_STEPS - 1), SAMPLED_STEPS - 2, replace=False)), WALK_STEPS - 1])
+                       for _ in range(REPETITIONS)]
+        for moves, sampled in phrases + repetitions:
+            walk = moves, sampled, rng.integers(1, 1 << 62, len(sampled), np.int64) * 2 + 1
+            size = len(moves)
+            starts = np.flatnonzero((self.lengths == size if size < WALK_STEPS else self.lengths >= size)[owners])
+            keys, read, last = self.walk(words, starts, walk)
+            inside = last < ends[owners[starts]]
+            starts, keys, read = starts[inside], keys[inside], read[inside]
+            # one start per item, at random among those that read the most words
+            order = np.lexsort((rng.random(len(starts)), -read, owners[starts]))
+            item, first = np.unique(owners[starts[order]], return_index=True)
+            chosen = order[first]
+            place = starts[chosen] - (ends - self.lengths)[item]
+            order = np.argsort(keys[chosen], kind="stable")
+            keys = keys[chosen][order]
             present = np.zeros(1 << _FILTER_BITS, bool)
             present[self._slot(keys)] = True
-            self.pieces.append((size, present, keys, owners, places))
+            if len(keys):
+                self.walks.append((walk, present, keys, item[order], place[order]))
 
-    def _keys(self, words: np.ndarray, size: int) -> np.ndarray:
-        """A key of the ``size`` words from each place on."""
-        count = max(0, len(words) - size + 1)
-        keys = np.zeros(count, np.int64)
-        for i in range(size):
-            keys += words[i:i + count] * self.factors[i]
-        return keys
+    @staticmethod
+    def walk(words: np.ndarray, starts: np.ndarray, walk: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per start, a key of the words read at the sampled steps, how many places they are, and the last place."""
+        moves, sampled, factors = walk
+        words = np.append(words, np.zeros(len(moves), np.int64))
+        place, keys = starts, np.zeros(len(starts), np.int64)
+        read, before = np.zeros(len(starts), np.int8), np.full(len(starts), -1)
+        for step, bits in enumerate(moves):
+            here = words[place]
+            if step in sampled:
+                keys += here * factors[sampled.index(step)]
+                read += place != before
+                before = place
+            place = place + bits[here]
+        return keys, read, before
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
@@ -117,18 +142,20 @@ class Searcher:
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
 
     def search(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Candidates in one word sequence: place of an unchanged piece, its item, and the item's start without edits."""
-        for size, present, keys, owners, places in self.pieces:
-            here = self._keys(words, size)
-            hits = np.flatnonzero(present[self._slot(here)])
-            lows, highs = np.searchsorted(keys, here[hits]), np.searchsorted(keys, here[hits], "right")
-            # many items may share a piece, so only so many candidates are made at once
+        """Candidates in one word sequence: where a walk agrees, its item, and the item's start without edits."""
+        known = np.flatnonzero(words)
+        for walk, present, keys, owners, places in self.walks:
+            here, _, _ = self.walk(words, known, walk)
+            agree = np.flatnonzero(present[self._slot(here)])
+            hits, here = known[agree], here[agree]
+            lows, highs = np.searchsorted(keys, here), np.searchsorted(keys, here, "right")
+            # many items may share a key, so only so many candidates are made at once
             parts = np.flatnonzero(np.diff(np.cumsum(highs - lows) // _HELD_CANDIDATES)) + 1
             for at, low, high in zip(*(np.split(column, parts) for column in (hits, lows, highs))):
                 count = high - low
-                piece = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                at, item = np.repeat(at, count), owners[piece]
-                start = at - places[piece]
+                entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+                at, item = np.repeat(at, count), owners[entry]
+                start = at - places[entry]
                 enough = self._enough_words(words, item, start)
                 yield at[enough], item[enough], start[enough]
 
@@ -180,9 +207,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, item_id, first_word, distance)`` for every benchmark item found in a document.
 
-    ``first_word`` counts the document's words from 0.  Null texts hold nothing;
-    items of fewer than five words are not searched, as ordinary text would
-    match them.  Repeated documents and items are each reported.  The benchmark
+    ``first_word`` counts the document's words from 0.  Null texts hold nothing,
+    and items without a word are in no document.  Items of fewer than five words
+    are found as exact phrases, a single word wherever it occurs.  Repeated documents and items are each reported.  The benchmark
     is searched in blocks of a fixed number of items, so a large one costs more
     passes, not more memory.
     """
