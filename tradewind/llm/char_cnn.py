@@ -9,35 +9,40 @@ CODES = 97  # printable ASCII, one code for every other character, 0 for none
 
 def encode(windows: list[tuple[str, int, int]], width: int) -> np.ndarray:
     """Character codes of ``(text, start, end)`` windows, marked ones (start to end) in an alphabet of their own."""
-    out = np.zeros((len(windows), width), np.int16)
-    for row, (text, start, end) in enumerate(windows):
-        points = np.array([ord(ch) for ch in text[:width]], np.int32)
-        codes = np.where((points >= 32) & (points < 127), points - 31, CODES - 1)
-        codes[start:end] += CODES
-        out[row, :len(codes)] = codes
-    return out
+    texts = "".join(text[:width].ljust(width, "\0") for text, _, _ in windows)
+    points = np.frombuffer(texts.encode("utf-32-le"), "<u4").reshape(-1, width)
+    codes = np.where((points >= 32) & (points < 127), points - 31, np.where(points == 0, 0, CODES - 1)).astype(np.int16)
+    starts, ends = np.array([window[1:] for window in windows], np.int64).reshape(-1, 2, 1).swapaxes(0, 1)
+    place = np.arange(width)
+    return codes + ((place >= starts) & (place < ends) & (codes > 0)) * np.int16(CODES)
 
 
 class CharCNN:
     """One convolution over characters, its maximum over the window, and a logistic output."""
 
-    def __init__(self, filters: int = 24, span: int = 5, seed: int = 11):
+    def __init__(self, filters: int = 16, span: int = 5, seed: int = 11):
         rng = np.random.default_rng(seed)
         self.span = span
-        self.weights = {"kernel": rng.normal(0, 0.1, (span, 2 * CODES, filters)), "bias": np.zeros(filters),
+        self.weights = {"kernel": rng.normal(0, 0.1, (span, 2 * CODES, filters)).astype(np.float32),
+                        "bias": np.zeros(filters, np.float32),
                         "out": rng.normal(0, 0.1, filters), "shift": np.zeros(1)}
 
     def _convolve(self, codes: np.ndarray) -> np.ndarray:
         steps = codes.shape[1] - self.span + 1
-        total = self.weights["bias"] + self.weights["kernel"][0][codes[:, :steps]]
+        total = self.weights["kernel"][0][codes[:, :steps]] + self.weights["bias"]
         for k in range(1, self.span):
             total += self.weights["kernel"][k][codes[:, k:k + steps]]
         return total
 
     def logits(self, codes: np.ndarray) -> np.ndarray:
-        parts = [np.maximum(self._convolve(codes[i:i + 512]).max(axis=1), 0) @ self.weights["out"]
-                 for i in range(0, len(codes), 512)]
-        return np.concatenate([np.empty(0), *parts]) + self.weights["shift"]
+        lengths, scores = (codes > 0).sum(axis=1), np.empty(len(codes))
+        order = np.argsort(lengths, kind="stable")
+        for i in range(0, len(codes), 512):
+            rows = order[i:i + 512]
+            # all steps beyond the end of a window give the same, so one of them is enough
+            found = self._convolve(codes[rows, :lengths[rows[-1]] + self.span]).max(axis=1)
+            scores[rows] = np.maximum(found, 0) @ self.weights["out"]
+        return scores + self.weights["shift"]
 
     def fit(self, codes: np.ndarray, labels: np.ndarray, epochs: int = 6, rate: float = 0.01, batch: int = 128,
             seed: int = 5) -> None:
@@ -58,6 +63,19 @@ class CharCNN:
                     self.weights[k] -= rate * (first[k] / (1 - 0.9 ** step)) / (
                         np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
 
+    def calibrate(self, codes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> None:
+        """Scale and shift the scores so that they are log odds on rows not trained on; both classes weigh the same."""
+        scores, share = self.logits(codes), labels.mean()
+        weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
+        inputs, line = np.stack([scores, np.ones_like(scores)]), np.array([1.0, 0.0])
+        for _ in range(rounds):  # Newton steps, held back a little where the classes don't overlap
+            odds = 1 / (1 + np.exp(-line @ inputs))
+            slope = inputs @ ((odds - labels) * weight) + 1e-3 * (line - [1.0, 0.0])
+            line = line - np.linalg.solve((inputs * (odds * (1 - odds) * weight)) @ inputs.T + 1e-3 * np.eye(2), slope)
+        if line[0] > 0:
+            self.weights["out"] = self.weights["out"] * line[0]
+            self.weights["shift"] = self.weights["shift"] * line[0] + line[1]
+
     def _gradients(self, codes: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
         found = self._convolve(codes)
         place, pooled = found.argmax(axis=1), np.maximum(found.max(axis=1), 0)
