@@ -46,6 +46,20 @@ def test_classify_opportunities_branches(spark):
     assert got[1].source == "CRM:Acme"
 
 
+def test_account_briefings(spark):
+    day = dt.date(2026, 1, 15)
+    opps = _opps(spark, [
+        (1, "a", "A", "Acme", "S", "open", 10.0, day, ["Zoe", "", "Ana"], "urgent"),
+        (2, "b", "B", "ACME", "S", "open", 5.0, day - dt.timedelta(1), ["Ana"], "evaluating aws"),
+        (3, "c", "C", "acme", "S", "won", 7.0, day, ["ana"], ""),
+        (4, "d", "D", " acme", "S", "lost", 3.0, day, [], "lost to gcp"),
+    ])
+    rows = sorted(signals.account_briefings(opps, signals.classify_opportunities(opps), day).collect())
+    assert [tuple(row) for row in rows] == [
+        (" acme", 0, 0, 1, 0.0, None, [], 0, 1),
+        ("acme", 2, 1, 0, 15.0, day, ["Ana", "Zoe", "ana"], 1, 1)]
+
+
 def test_classify_texts_cases(spark):
     texts = spark.createDataFrame([
         (1, "Deal signed today. AWS was blocked. aws again", None),

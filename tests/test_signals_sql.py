@@ -19,6 +19,7 @@ CASES = [
     (signals.closing_soon, sq.CLOSING_SOON_SQL),
     (signals.competitive_landscape, sq.COMPETITIVE_LANDSCAPE_SQL),
     (signals.deal_health, sq.DEAL_HEALTH_SQL),
+    (signals.account_briefings, sq.ACCOUNT_BRIEFINGS_SQL),
     (signals.review_signals, sq.REVIEW_SIGNALS_SQL),
 ]
 

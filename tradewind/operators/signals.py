@@ -346,3 +346,25 @@ def deal_health(opps: DataFrame, signals: DataFrame) -> DataFrame:
         F.transform(F.array_sort(F.collect_list(F.struct("ord", "id"))), lambda s: s["id"])
         .alias("at_risk_ids"))
     return _one_row_join(totals, risky)
+
+
+def account_briefings(opps: DataFrame, signals: DataFrame, date: str | dt.date) -> DataFrame:
+    """One row per account: deals by status, open value, next closing date, contacts and warning signals.
+
+    Accounts are the same if their names differ only in case.  ``next_close`` is
+    the earliest close date of an open deal from ``date`` on.  ``opps`` holds one
+    row per id, and ``signals`` theirs.
+    """
+    by_account = opps.withColumn("account", F.lower("account"))
+    is_open, upcoming = F.col("status") == "open", F.col("close_date") >= F.lit(str(date)).cast("date")
+    totals = by_account.join(signals.select("id", "type"), "id").groupBy("account").agg(
+        *[F.count_if(F.col("status") == status).alias(status) for status in STATUSES],
+        F.coalesce(F.sum(F.when(is_open, F.col("estimated_value"))), F.lit(0.0)).alias("open_value"),
+        F.min(F.when(is_open & upcoming, F.col("close_date"))).alias("next_close"),
+        *[F.count_if(F.col("type") == kind).alias(kind) for kind in ("escalations", "compete")])
+    # names repeat a lot within an account, so they are made distinct before any account is gathered
+    names = (by_account.select("account", F.explode("contacts").alias("name")).filter("name != ''").distinct()
+             .groupBy("account").agg(F.array_sort(F.collect_list("name")).alias("contacts")))
+    return totals.join(names, "account", "left").select(
+        "account", *STATUSES, "open_value", "next_close",
+        F.coalesce("contacts", F.array().cast("array<string>")).alias("contacts"), "escalations", "compete")

@@ -145,6 +145,19 @@ SELECT count_if(status = 'won')::BIGINT AS won, count_if(status = 'lost')::BIGIN
        (SELECT coalesce(list(id ORDER BY ord), []) FROM risky) AS at_risk_ids
 FROM flat"""
 
+ACCOUNT_BRIEFINGS_SQL = f"""{BASE},
+latest AS (SELECT f.*, s.type, lower(f.account) AS briefed FROM flat f JOIN opp_signals s ON f.ord = s.ord
+           WHERE f.ord = (SELECT max(g.ord) FROM flat g WHERE g.id = f.id)),
+people AS (SELECT briefed, list(DISTINCT name ORDER BY name) AS contacts
+           FROM (SELECT briefed, unnest(contacts) AS name FROM latest) WHERE name <> '' GROUP BY briefed)
+SELECT l.briefed AS account, count_if(status = 'open')::BIGINT AS open, count_if(status = 'won')::BIGINT AS won,
+       count_if(status = 'lost')::BIGINT AS lost,
+       coalesce(sum(estimated_value) FILTER (WHERE status = 'open'), 0.0)::DOUBLE AS open_value,
+       min(close_date) FILTER (WHERE status = 'open' AND close_date >= DATE '2026-01-15') AS next_close,
+       coalesce(any_value(p.contacts), []) AS contacts,
+       count_if(type = 'escalations')::BIGINT AS escalations, count_if(type = 'compete')::BIGINT AS compete
+FROM latest l LEFT JOIN people p ON l.briefed = p.briefed GROUP BY l.briefed"""
+
 REVIEW_SIGNALS_SQL = f"""WITH {RULES_CTE},
 kept AS (SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY review_id, order_id ORDER BY line_no DESC) AS rn

@@ -80,6 +80,12 @@ def deal_health(spark: SparkSession, folder: str) -> DataFrame:
     return ops.deal_health(opps, ops.classify_opportunities(opps))
 
 
+def account_briefings(spark: SparkSession, folder: str, date: str = DIGEST_DATE) -> DataFrame:
+    """What to know about each customer account before talking to it, from the latest record of every deal."""
+    opps = keep_last(flatten_opportunities(spark, folder), ["id"], "ord")
+    return ops.account_briefings(opps, ops.classify_opportunities(opps), date)
+
+
 def daily_digest(spark: SparkSession, folder: str, date: str = DIGEST_DATE,
                  now: dt.datetime | None = None, target: str | None = None) -> DataFrame:
     """The digest row; also writes the full signal report table and the digest as JSON.
