@@ -69,9 +69,10 @@ class CharCNN:
         weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
         inputs, line = np.stack([scores, np.ones_like(scores)]), np.array([1.0, 0.0])
         for _ in range(rounds):  # Newton steps, held back a little where the classes don't overlap
-            odds = 1 / (1 + np.exp(-line @ inputs))
+            odds = 1 / (1 + np.exp(np.clip(-line @ inputs, -50, 50)))
             slope = inputs @ ((odds - labels) * weight) + 1e-3 * (line - [1.0, 0.0])
-            line = line - np.linalg.solve((inputs * (odds * (1 - odds) * weight)) @ inputs.T + 1e-3 * np.eye(2), slope)
+            step = np.linalg.solve((inputs * (odds * (1 - odds) * weight)) @ inputs.T + 1e-3 * np.eye(2), slope)
+            line = line - step / max(1.0, 2 * np.abs(step).max())  # long steps overshoot
         if line[0] > 0:
             self.weights["out"] = self.weights["out"] * line[0]
             self.weights["shift"] = self.weights["shift"] * line[0] + line[1]
